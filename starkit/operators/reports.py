@@ -18,6 +18,11 @@ from starkit.operators.joins import broadcast_if_small, lookup_key
 from starkit.operators.model import Star
 
 
+# Relative standard deviation asked of distinct-count sketches. Estimates are allowed a 5%
+# error, five standard deviations away.
+APPROX_RSD = 0.01
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starkit.functions.text import fold
 from starkit.operators import reports
-from starkit.operators.reports import Slicer
+from starkit.operators.reports import APPROX_RSD, Slicer
 from starkit.plans.inputs import catalog_star
 from starkit.plans.reference_sql import star_sql, strip_sql, with_star
 
@@ -90,11 +90,6 @@ def sliced_genre_rating(spark: SparkSession, folder: str) -> DataFrame:
     return reports.genre_rating_panels(star, reports.slice_facts(star, PANEL_SLICER))
 
 
-# Relative standard deviation asked of the distinct-count sketches; the allowed error
-# of the estimates is 5%, five standard deviations away.
-APPROX_RSD = 0.01
-
-
 def approx_distinct_members(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated case-blind distinct members and exact row counts of the four bridges."""
     star = catalog_star(spark, folder, "approx_distinct_members")

@@ -20,6 +20,8 @@ CASES = [
     ("reporting", "additions_trend"), ("reporting", "additions_by_month"), ("reporting", "additions_by_weekday"),
     ("reporting", "top_countries"), ("reporting", "slice_year_type"), ("reporting", "cross_filter"),
     ("reporting", "sliced_genre_rating"),
+    ("dashboard", "selection_kpis"), ("dashboard", "selection_trend"),
+    ("dashboard", "selection_top_countries"), ("dashboard", "selection_genre_rating"),
 ]
 
 

@@ -127,7 +127,7 @@ SELECT count(*) AS titles,
        count(*) FILTER (WHERE t.type = 'TV Show') AS tv_shows,
        count(*) FILTER (WHERE f.DateKey IS NULL) AS titles_without_date
 FROM fact_titles f LEFT JOIN dim_type t USING (TypeKey)"""
-RECONCILIATION_SUMMARY_SQL = with_star(f"""
+RECONCILIATION_SELECT = f"""
 SELECT metric, CAST(value AS BIGINT) AS value FROM (
   SELECT * FROM ({_TYPE_TOTALS}) UNPIVOT (value FOR metric IN (titles, movies, tv_shows, titles_without_date))
   UNION ALL SELECT 'genre_rows', count(*) FROM bridge_genre
@@ -140,7 +140,8 @@ SELECT metric, CAST(value AS BIGINT) AS value FROM (
   UNION ALL SELECT 'actor_rows', count(*) FROM bridge_actor
   UNION ALL SELECT 'actors', count(DISTINCT Actor) FROM bridge_actor
   UNION ALL SELECT 'actors_ci', count(DISTINCT lower(Actor)) FROM bridge_actor
-)""")
+)"""
+RECONCILIATION_SUMMARY_SQL = with_star(RECONCILIATION_SELECT)
 KPI_CARDS_SQL = with_star(f"""
 SELECT x.titles, x.movies, x.tv_shows, (SELECT count(DISTINCT lower(Director)) FROM bridge_director) AS directors
 FROM ({_TYPE_TOTALS}) x""")

@@ -31,3 +31,12 @@ def test_matches_reference_sql(spark, sf001, module, name):
     query = getattr(mod, name)
     sql = getattr(mod, f"{name.upper()}_SQL")
     assert_same_rows(query(spark, sf001), sql, sf001)
+
+
+FEED_CASES = ["rejected_updates", "late_updates", "catalog_upsert", "upsert_summary", "updated_reconciliation"]
+
+
+@pytest.mark.parametrize("name", FEED_CASES)
+def test_feed_matches_reference_sql(spark, sf001, name):
+    mod = importlib.import_module("starkit.plans.feed")
+    assert_same_rows(getattr(mod, name)(spark, sf001), getattr(mod, f"{name.upper()}_SQL"), sf001)

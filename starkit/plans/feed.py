@@ -87,7 +87,7 @@ winners AS (
   QUALIFY row_number() OVER (PARTITION BY show_id ORDER BY changed_at DESC, change_id DESC) = 1
 )"""
 
-_CURRENT = f"""{_WINNERS},
+CURRENT_CATALOG_CTE = f"""{_WINNERS},
 current_catalog AS (
   SELECT * FROM raw_titles WHERE show_id NOT IN (SELECT show_id FROM winners)
   UNION ALL
@@ -96,7 +96,7 @@ current_catalog AS (
   FROM winners WHERE op_key = 'upsert'
 )"""
 
-CATALOG_UPSERT_SQL = f"WITH {_CURRENT}\nSELECT * FROM current_catalog"
+CATALOG_UPSERT_SQL = f"WITH {CURRENT_CATALOG_CTE}\nSELECT * FROM current_catalog"
 
 UPSERT_SUMMARY_SQL = f"""
 WITH {_WINNERS},
@@ -114,4 +114,4 @@ SELECT metric, CAST(value AS BIGINT) AS value FROM (
   FROM both_sides
 ) UNPIVOT (value FOR metric IN (inserted, updated, deleted, missing_deletes, unchanged))"""
 
-UPDATED_RECONCILIATION_SQL = f"WITH {_CURRENT},\n{star_sql('current_catalog')}\n{RECONCILIATION_SELECT}"
+UPDATED_RECONCILIATION_SQL = f"WITH {CURRENT_CATALOG_CTE},\n{star_sql('current_catalog')}\n{RECONCILIATION_SELECT}"

@@ -142,9 +142,10 @@ SELECT metric, CAST(value AS BIGINT) AS value FROM (
   UNION ALL SELECT 'actors_ci', count(DISTINCT lower(Actor)) FROM bridge_actor
 )"""
 RECONCILIATION_SUMMARY_SQL = with_star(RECONCILIATION_SELECT)
-KPI_CARDS_SQL = with_star(f"""
+KPI_SELECT = f"""
 SELECT x.titles, x.movies, x.tv_shows, (SELECT count(DISTINCT lower(Director)) FROM bridge_director) AS directors
-FROM ({_TYPE_TOTALS}) x""")
+FROM ({_TYPE_TOTALS}) x"""
+KPI_CARDS_SQL = with_star(KPI_SELECT)
 ADDITIONS_TREND_SQL = with_star("""
 SELECT d.Year, CAST(count(f.show_id) AS BIGINT) AS titles
 FROM dim_date d LEFT JOIN fact_titles f USING (DateKey) GROUP BY d.Year""")

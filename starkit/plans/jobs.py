@@ -18,7 +18,10 @@ from starkit.catalog import (
 from starkit.operators import profile, quality, reports
 from starkit.operators.clean import clean_titles, fill_defaults
 from starkit.operators.model import Star, build_star
+from starkit.plans.checks import VALIDATION_REPORT_SQL
 from starkit.plans.inputs import catalog_star
+from starkit.plans.modelling import STAR_BUILD_SQL
+from starkit.plans.reference_sql import with_star
 from starkit.session import run_folder
 from starkit.sources.csv import read_csv, write_csv
 from starkit.sources.tables import conform, materialize, read_parquet, write_parquet
@@ -184,3 +187,12 @@ def clean_catalog_of(spark: SparkSession, folder: str) -> DataFrame:
 def read_catalog_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog delivered as a headed, multi-line CSV export into the raw schema."""
     return read_csv(spark, path, RAW_TITLES_SCHEMA, multi_line=True)
+
+
+# Reference SQL for the jobs above: what each returns, over the source tables as views.
+CATALOG_LOAD_SQL = STAR_BUILD_SQL
+STAR_CSV_EXPORT_SQL = STAR_BUILD_SQL
+CATALOG_VALIDATION_SQL = VALIDATION_REPORT_SQL
+STAR_ROUNDTRIP_SQL = with_star(
+    " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS rows, true AS same FROM {t}" for t in STAR_TABLES)
+)

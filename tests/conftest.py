@@ -31,3 +31,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)

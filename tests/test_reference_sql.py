@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly the SQL's rows on the sf0.01 tables."""
+"""Every query that has reference SQL returns exactly the SQL's rows, on sf0.01 and on the odd tables."""
 
 import importlib
 
@@ -26,20 +26,20 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, sf001, module, name):
+def test_matches_reference_sql(spark, tables, module, name):
     mod = importlib.import_module(f"starkit.plans.{module}")
     query = getattr(mod, name)
     sql = getattr(mod, f"{name.upper()}_SQL")
-    assert_same_rows(query(spark, sf001), sql, sf001)
+    assert_same_rows(query(spark, tables), sql, tables)
 
 
 FEED_CASES = ["rejected_updates", "late_updates", "catalog_upsert", "upsert_summary", "updated_reconciliation"]
 
 
 @pytest.mark.parametrize("name", FEED_CASES)
-def test_feed_matches_reference_sql(spark, sf001, name):
+def test_feed_matches_reference_sql(spark, tables, name):
     mod = importlib.import_module("starkit.plans.feed")
-    assert_same_rows(getattr(mod, name)(spark, sf001), getattr(mod, f"{name.upper()}_SQL"), sf001)
+    assert_same_rows(getattr(mod, name)(spark, tables), getattr(mod, f"{name.upper()}_SQL"), tables)
 
 
 CHECK_CASES = [
@@ -50,6 +50,6 @@ CHECK_CASES = [
 
 
 @pytest.mark.parametrize("name", CHECK_CASES)
-def test_checks_match_reference_sql(spark, sf001, name):
+def test_checks_match_reference_sql(spark, tables, name):
     mod = importlib.import_module("starkit.plans.checks")
-    assert_same_rows(getattr(mod, name)(spark, sf001), getattr(mod, f"{name.upper()}_SQL"), sf001)
+    assert_same_rows(getattr(mod, name)(spark, tables), getattr(mod, f"{name.upper()}_SQL"), tables)

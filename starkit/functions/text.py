@@ -26,8 +26,14 @@ def strip(c: str | Column) -> Column:
 
 
 def flatten_breaks(c: str | Column) -> Column:
-    """Turn each run of CR and LF characters into one space."""
-    return F.regexp_replace(_col(c), LINE_BREAKS, " ")
+    """Turn each run of CR and LF characters into one space.
+
+    The regular expression only runs on values that hold a line break; a plain byte
+    search rules out the rest, which is most long free text.
+    """
+    c = _col(c)
+    has_break = (F.instr(c, "\n") > 0) | (F.instr(c, "\r") > 0)
+    return F.when(has_break, F.regexp_replace(c, LINE_BREAKS, " ")).otherwise(c)
 
 
 def normalize(c: str | Column) -> Column:

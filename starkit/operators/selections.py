@@ -1,17 +1,18 @@
 """Dashboard panels for many saved selections at once.
 
 A saved selection is a set of (attribute, value) rows: values of one attribute are
-alternatives and all attributes must hold. Instead of testing every selection against
-every title, each chosen value is looked up like an inverted index: the saved values
-(a small table, broadcast after a size check) are joined to the bridges and to the
-fact on the value itself. Every match adds one (selection, fact group, attribute) row,
-and a fact group is selected when it matched as many attributes as its selection uses.
-The work is proportional to the matches, not to selections x titles, and a popular
-value (a hot key) costs nothing extra because the fact side of those joins is streamed
-past a broadcast table.
+alternatives and all attributes must hold. Selections are never tested against every
+title. Each selection is driven by one of its attributes, the one expected to match
+least (a director before an actor, a genre, a country, a year and last a type): the
+saved values of the driving attribute are joined to the bridges or to the fact on the
+value itself, which yields the selection's candidate titles. The other attributes then
+only verify candidates, through joins on (selection, title) or (selection, value). The
+saved values are a small table, broadcast after a size check, so a popular value (a hot
+key) is matched while the big side streams past it. Work grows with candidates, not with
+selections x titles.
 
 Fact rows are first folded to groups of equal (show_id, TypeKey, DateKey, RatingKey)
-with a row count, the only columns any panel needs.
+with a row count, the only columns any panel needs, and written once per run.
 """
 
 from __future__ import annotations
@@ -25,10 +26,14 @@ from starkit.functions.text import fold, match_key, strip
 from starkit.operators.joins import broadcast_if_small
 from starkit.operators.model import Star
 from starkit.operators.reports import APPROX_RSD, country_groups, with_rating
+from starkit.session import run_folder
+from starkit.sources.tables import materialize
 
-MEMBER_ATTRIBUTES = {"genre": "Genre", "country": "Country", "director": "Director", "actor": "Actor"}
+MEMBER_ATTRIBUTES = {"director": "Director", "actor": "Actor", "genre": "Genre", "country": "Country"}
 ROW_ATTRIBUTES = ("year", "type")
-ATTRIBUTES = ROW_ATTRIBUTES + tuple(MEMBER_ATTRIBUTES)
+# Attributes in the order they are tried as a selection's driver.
+DRIVER_ORDER = tuple(MEMBER_ATTRIBUTES) + ROW_ATTRIBUTES
+ATTRIBUTES = DRIVER_ORDER
 
 GROUP_KEYS = ["show_id", "TypeKey", "DateKey", "RatingKey"]
 
@@ -67,41 +72,73 @@ def fact_groups(star: Star) -> DataFrame:
     return star.fact_titles.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("n"))
 
 
+def _drivers(used: DataFrame) -> DataFrame:
+    """Per selection: the attributes it needs and its driving attribute."""
+    rank = F.create_map(*[x for i, a in enumerate(DRIVER_ORDER) for x in (F.lit(a), F.lit(i))])
+    per = used.select("selection_id", "attr").distinct().withColumn("_rank", rank[F.col("attr")])
+    return per.groupBy("selection_id").agg(
+        F.count(F.lit(1)).alias("needed"),
+        F.min_by("attr", "_rank").alias("driver"),
+    )
+
+
 def match_selections(star: Star, selections: DataFrame) -> SelectionMatch:
-    used = used_filters(selections)
+    spark = selections.sparkSession
+    work = run_folder(spark, "match_selections")
+    used = materialize(used_filters(selections), f"{work}/used")
     ids = selections.select("selection_id").distinct()
-    needed = used.groupBy("selection_id").agg(F.count_distinct("attr").alias("needed"))
-    unfiltered = ids.join(needed, "selection_id", "left_anti")
-
-    groups = fact_groups(star)
-    typed = groups.join(
-        broadcast_if_small(star.dim_type.select("TypeKey", match_key("type").alias("type_key"))), "TypeKey", "left"
-    ).join(broadcast_if_small(star.dim_date.select("DateKey", "Year")), "DateKey", "left")
-
-    small_used = broadcast_if_small(used)
-    by_type = typed.join(
-        small_used.filter(F.col("attr") == "type").select("selection_id", "attr", F.col("value_key").alias("type_key")),
-        "type_key",
-    )
-    by_year = typed.join(
-        small_used.filter(F.col("attr") == "year").select("selection_id", "attr", F.col("value_year").alias("Year")),
-        "Year",
+    drivers = materialize(_drivers(used), f"{work}/drivers")
+    unfiltered = ids.join(drivers, "selection_id", "left_anti")
+    small_used = broadcast_if_small(used.join(drivers, "selection_id"))
+
+    groups = materialize(
+        fact_groups(star)
+        .join(star.dim_type.select("TypeKey", match_key("type").alias("type_key")), "TypeKey", "left")
+        .join(star.dim_date.select("DateKey", "Year"), "DateKey", "left"),
+        f"{work}/groups",
     )
+
+    # Titles having a chosen member, per selection and bridge attribute.
     member_hits = None
     for attr, member in MEMBER_ATTRIBUTES.items():
-        chosen = small_used.filter(F.col("attr") == attr).select("selection_id", "attr", F.col("value_key").alias("_k"))
+        chosen = small_used.filter(F.col("attr") == attr).select("selection_id", "attr", "driver", F.col("value_key").alias("_k"))
         rows = star.bridge(member).select("show_id", match_key(member).alias("_k"))
-        hits = rows.join(chosen, "_k").select("selection_id", "attr", "show_id").distinct()
+        hits = rows.join(chosen, "_k").select("selection_id", "attr", "driver", "show_id").distinct()
         member_hits = hits if member_hits is None else member_hits.unionByName(hits)
-    by_member = groups.join(member_hits, "show_id")
+    member_hits = materialize(member_hits, f"{work}/member_hits")
 
-    keys = ["selection_id", *GROUP_KEYS, "n"]
-    contributions = (
-        by_type.select(*keys, "attr").unionByName(by_year.select(*keys, "attr")).unionByName(by_member.select(*keys, "attr"))
+    # Candidates: the groups matching each selection's driving attribute.
+    by_member = groups.join(
+        member_hits.filter(F.col("attr") == F.col("driver")).select("selection_id", "show_id"), "show_id"
+    )
+    type_values = small_used.filter(F.col("attr") == "type").select(
+        "selection_id", "driver", F.col("value_key").alias("type_key")
+    )
+    year_values = small_used.filter(F.col("attr") == "year").select(
+        "selection_id", "driver", F.col("value_year").alias("Year")
+    )
+    by_type = groups.join(type_values.filter(F.col("driver") == "type").drop("driver"), "type_key")
+    by_year = groups.join(year_values.filter(F.col("driver") == "year").drop("driver"), "Year")
+    cols = ["selection_id", *GROUP_KEYS, "n", "type_key", "Year"]
+    candidates = by_member.select(cols).unionByName(by_type.select(cols)).unionByName(by_year.select(cols))
+
+    # Verification: every other attribute of the selection must hold too.
+    other_members = (
+        member_hits.filter(F.col("attr") != F.col("driver"))
+        .groupBy("selection_id", "show_id")
+        .agg(F.count(F.lit(1)).alias("_members"))
+    )
+    type_ok = type_values.filter(F.col("driver") != "type").select("selection_id", "type_key", F.lit(1).alias("_type"))
+    year_ok = year_values.filter(F.col("driver") != "year").select("selection_id", "Year", F.lit(1).alias("_year"))
+    checked = (
+        candidates.join(other_members, ["selection_id", "show_id"], "left")
+        .join(type_ok, ["selection_id", "type_key"], "left")
+        .join(year_ok, ["selection_id", "Year"], "left")
+        .join(broadcast_if_small(drivers), "selection_id")
     )
-    matched = contributions.groupBy(*keys).agg(F.count(F.lit(1)).alias("matched"))
-    selected = matched.join(broadcast_if_small(needed), "selection_id").filter(F.col("matched") == F.col("needed"))
-    return SelectionMatch(selected.select(*keys), ids, unfiltered)
+    held = 1 + F.coalesce("_members", F.lit(0)) + F.coalesce("_type", F.lit(0)) + F.coalesce("_year", F.lit(0))
+    selected = checked.filter(held == F.col("needed")).select("selection_id", *GROUP_KEYS, "n")
+    return SelectionMatch(materialize(selected, f"{work}/selected"), ids, unfiltered)
 
 
 def all_groups(star: Star) -> DataFrame:

@@ -33,8 +33,12 @@ def lookup(
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, key: str, take: list[str]) -> DataFrame:
-    """Fetch attributes of a dimension through its surrogate key; size-checked broadcast."""
-    return lookup(df, broadcast_if_small(dim), key, key, take, null_safe=False)
+    """Fetch attributes of a dimension through its surrogate key.
+
+    Dimensions are written tables, so the planner knows their size and broadcasts them
+    below ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    return lookup(df, dim, key, key, take, null_safe=False)
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None, null_safe: bool = False) -> DataFrame:

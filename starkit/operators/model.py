@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starkit.catalog import STAR_SCHEMAS, TITLE_CATALOG, BridgeSpec, CatalogSpec
 from starkit.functions.dates import calendar_columns, date_key
 from starkit.functions.text import blank_to_null, strip
-from starkit.operators.joins import broadcast_if_small, lookup
+from starkit.operators.joins import lookup
 from starkit.operators.scan import number_sorted
 from starkit.sources.tables import conform, materialize
 
@@ -95,8 +95,10 @@ class Star:
 
 def fact(clean: DataFrame, dim_type: DataFrame, dim_rating: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """One row per clean row with the surrogate keys of its type, rating and day added."""
-    with_type = lookup(clean, broadcast_if_small(dim_type), "type", "type", ["TypeKey"])
-    with_rating = lookup(with_type, broadcast_if_small(dim_rating), "rating", "rating", ["RatingKey"])
+    # The dimensions are written tables: Spark broadcasts them when their files are below
+    # spark.sql.autoBroadcastJoinThreshold and shuffles otherwise.
+    with_type = lookup(clean, dim_type, "type", "type", ["TypeKey"])
+    with_rating = lookup(with_type, dim_rating, "rating", "rating", ["RatingKey"])
     return with_rating.select(
         spec.key, "title", "release_year", "duration", "description", "TypeKey", "RatingKey",
         date_key(spec.date_column).alias("DateKey"),

@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 
 from starkit.catalog import BRIDGE_TABLE_OF
 from starkit.functions.text import fold, match_key
-from starkit.operators.joins import broadcast_if_small, lookup_key
+from starkit.operators.joins import lookup_key
 from starkit.operators.model import Star
 
 
-# Relative standard deviation asked of distinct-count sketches. Estimates are allowed a 5%
-# error, five standard deviations away.
-APPROX_RSD = 0.01
+# Size of the distinct-count sketches: 2^14 HyperLogLog buckets, a relative standard error
+# near 0.8%, so the allowed 5% error is six standard errors away. Until a sketch holds a
+# few thousand values it keeps hashed values in a list and counts them exactly, so small
+# groups are not estimated at all. Sketches merge across tasks, so a large group costs
+# one fixed-size sketch per task.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(c) -> Column:
+    """Estimated number of distinct non-null values of ``c``, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)).cast("double")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -204,12 +212,12 @@ def slice_facts(star: Star, s: Slicer) -> DataFrame:
     fact = star.fact_titles
     if s.years is not None:
         days = star.dim_date.filter(F.col("Year").isin(list(s.years))).select("DateKey")
-        fact = fact.join(broadcast_if_small(days), "DateKey", "left_semi")
+        fact = fact.join(days, "DateKey", "left_semi")
     if s.types is not None:
         t = F.col("type") if s.exact_types else match_key("type")
         wanted = list(s.types) if s.exact_types else [v.strip().lower() for v in s.types]
         keys = star.dim_type.filter(t.isin(wanted)).select("TypeKey")
-        fact = fact.join(broadcast_if_small(keys), "TypeKey", "left_semi")
+        fact = fact.join(keys, "TypeKey", "left_semi")
     kept = chosen_titles(star, s.members)
     if kept is not None:
         fact = fact.join(kept, "show_id", "left_semi")

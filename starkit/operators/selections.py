@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starkit.functions.text import fold, match_key, strip
 from starkit.operators.joins import broadcast_if_small
 from starkit.operators.model import Star
-from starkit.operators.reports import APPROX_RSD, country_groups, with_rating
+from starkit.operators.reports import approx_distinct, country_groups, with_rating
 from starkit.session import run_folder
 from starkit.sources.tables import materialize
 
@@ -66,6 +66,7 @@ class SelectionMatch:
     selected: DataFrame  # selection_id, show_id, TypeKey, DateKey, RatingKey, n
     selection_ids: DataFrame  # every selection_id
     unfiltered_ids: DataFrame  # selections without a usable filter row
+    groups: DataFrame  # every fact group: show_id, TypeKey, DateKey, RatingKey, n, type_key, Year
 
 
 def fact_groups(star: Star) -> DataFrame:
@@ -89,7 +90,8 @@ def match_selections(star: Star, selections: DataFrame) -> SelectionMatch:
     ids = selections.select("selection_id").distinct()
     drivers = materialize(_drivers(used), f"{work}/drivers")
     unfiltered = ids.join(drivers, "selection_id", "left_anti")
-    small_used = broadcast_if_small(used.join(drivers, "selection_id"))
+    # Written tables of saved values: the planner broadcasts them by their file size.
+    small_used = used.join(drivers, "selection_id")
 
     groups = materialize(
         fact_groups(star)
@@ -134,16 +136,16 @@ def match_selections(star: Star, selections: DataFrame) -> SelectionMatch:
         candidates.join(other_members, ["selection_id", "show_id"], "left")
         .join(type_ok, ["selection_id", "type_key"], "left")
         .join(year_ok, ["selection_id", "Year"], "left")
-        .join(broadcast_if_small(drivers), "selection_id")
+        .join(drivers, "selection_id")
     )
     held = 1 + F.coalesce("_members", F.lit(0)) + F.coalesce("_type", F.lit(0)) + F.coalesce("_year", F.lit(0))
     selected = checked.filter(held == F.col("needed")).select("selection_id", *GROUP_KEYS, "n")
-    return SelectionMatch(materialize(selected, f"{work}/selected"), ids, unfiltered)
+    return SelectionMatch(materialize(selected, f"{work}/selected"), ids, unfiltered, groups)
 
 
-def all_groups(star: Star) -> DataFrame:
+def all_groups(m: SelectionMatch) -> DataFrame:
     """The fact groups of the unfiltered star, under a null selection id."""
-    return fact_groups(star).select(F.lit(None).cast("bigint").alias("selection_id"), *GROUP_KEYS, "n")
+    return m.groups.select(F.lit(None).cast("bigint").alias("selection_id"), *GROUP_KEYS, "n")
 
 
 def _with_unfiltered(m: SelectionMatch, per_selection, star: Star) -> DataFrame:
@@ -153,7 +155,7 @@ def _with_unfiltered(m: SelectionMatch, per_selection, star: Star) -> DataFrame:
     of that product are small (a panel's rows and the saved selections).
     """
     filtered = per_selection(m.selected)
-    once = per_selection(all_groups(star)).drop("selection_id")
+    once = per_selection(all_groups(m)).drop("selection_id")
     replicated = broadcast_if_small(m.unfiltered_ids).join(once, how="cross")
     return filtered.unionByName(replicated.select(filtered.columns))
 
@@ -164,7 +166,7 @@ def _selected_titles(selected: DataFrame) -> DataFrame:
 
 def _cards(star: Star, exact_directors: bool):
     def compute(selected: DataFrame) -> DataFrame:
-        typed = selected.join(broadcast_if_small(star.dim_type), "TypeKey", "left")
+        typed = selected.join(star.dim_type, "TypeKey", "left")
         counts = typed.groupBy("selection_id").agg(
             F.sum("n").cast("bigint").alias("titles"),
             F.coalesce(F.sum(F.when(F.col("type") == "Movie", F.col("n"))), F.lit(0)).cast("bigint").alias("movies"),
@@ -178,7 +180,7 @@ def _cards(star: Star, exact_directors: bool):
             directors = names.groupBy("selection_id").agg(F.count_distinct("_d").alias("directors"))
         else:
             directors = names.groupBy("selection_id").agg(
-                F.approx_count_distinct("_d", APPROX_RSD).cast("double").alias("directors")
+                approx_distinct(F.col("_d")).alias("directors")
             )
         # Null-safe: the unfiltered star is computed under a null selection id.
         joined = counts.join(directors, counts["selection_id"].eqNullSafe(directors["selection_id"]), "left")
@@ -206,7 +208,7 @@ def selection_kpis(star: Star, selections: DataFrame, exact_directors: bool = Tr
 def selection_trend(star: Star, selections: DataFrame) -> DataFrame:
     """Selected titles added per year, per saved selection."""
     def compute(selected: DataFrame) -> DataFrame:
-        dated = selected.join(broadcast_if_small(star.dim_date.select("DateKey", "Year")), "DateKey")
+        dated = selected.join(star.dim_date.select("DateKey", "Year"), "DateKey")
         return dated.groupBy("selection_id", "Year").agg(F.sum("n").cast("bigint").alias("titles"))
 
     return _with_unfiltered(match_selections(star, selections), compute, star)

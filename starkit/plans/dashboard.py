@@ -13,7 +13,7 @@ from starkit.sources.tables import read_source, write_parquet
 
 
 def _inputs(spark: SparkSession, folder: str, job: str):
-    return catalog_star(spark, folder, job), read_source(spark, folder, "filter_selections")
+    return catalog_star(spark, folder, job, keep_clean=True), read_source(spark, folder, "filter_selections")
 
 
 def selection_kpis(spark: SparkSession, folder: str) -> DataFrame:

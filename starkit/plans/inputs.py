@@ -25,13 +25,18 @@ def star_of(clean: DataFrame, job: str) -> Star:
     return build_star(clean, run_folder(clean.sparkSession, job), TITLE_CATALOG)
 
 
-def catalog_star(spark: SparkSession, folder: str, job: str) -> Star:
+def catalog_star(spark: SparkSession, folder: str, job: str, keep_clean: bool = False) -> Star:
     """The star of the raw catalog in ``folder``; fact and bridges stay lazy plans.
 
     A report then reads only the raw columns it needs, cleans them on the fly and meets
-    the small, already written dimensions through broadcast lookups.
+    the small, already written dimensions through broadcast lookups. With
+    ``keep_clean`` the clean catalog is written first, for queries that read the fact
+    and several bridges many times over: they then clean the raw catalog only once.
     """
-    return star_of(clean_catalog(spark, folder), job)
+    clean = clean_catalog(spark, folder)
+    if keep_clean:
+        clean = materialize(clean, run_folder(spark, job) + "/clean_titles", CLEAN_TITLES_SCHEMA)
+    return star_of(clean, job)
 
 
 def written_star(clean: DataFrame, job: str) -> tuple[Star, str]:

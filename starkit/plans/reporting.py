@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starkit.functions.text import fold
 from starkit.operators import reports
-from starkit.operators.reports import APPROX_RSD, Slicer
+from starkit.operators.reports import Slicer, approx_distinct
 from starkit.plans.inputs import catalog_star
 from starkit.plans.reference_sql import star_sql, strip_sql, with_star
 
@@ -95,7 +95,7 @@ def approx_distinct_members(spark: SparkSession, folder: str) -> DataFrame:
     star = catalog_star(spark, folder, "approx_distinct_members")
     parts = [
         star.bridge(m).agg(
-            F.approx_count_distinct(fold(m), APPROX_RSD).cast("double").alias("members"),
+            approx_distinct(fold(m)).alias("members"),
             F.count(F.lit(1)).alias("rows"),
         ).select(F.lit(m).alias("subject"), "members", "rows")
         for m in ("Genre", "Country", "Director", "Actor")

@@ -5,31 +5,45 @@ Each micro-batch is merged into a state table of winners, the latest valid chang
 title, with the same ``max`` over (changed_at, change_id) as the batch merge. The max is
 idempotent and order-free, so late arrivals, redelivered change_ids and replayed
 batches cannot change the outcome, and the result does not depend on how the feed is
-cut into batches. After every batch the current catalog (and, optionally, the headline
-cards) is written as a new version; a commit table records finished batches.
+cut into batches.
+
+The catalog, the winners and any summary kept alongside are split into hash buckets of
+show_id. A batch rewrites only the buckets its changes touch, as a new version of each
+of them, so the work per batch follows the batch and not the catalog. A commit table
+records which buckets each finished batch rewrote; the current catalog is the latest
+committed version of every bucket, and the starting catalog for buckets never touched.
 
 Progress lives in the streaming checkpoint: a restart with the same checkpoint and
 state folder resumes after the last committed batch. A batch that failed half-way is
-replayed under its own id and rewrites exactly its own versions.
+replayed under its own id, reads only versions committed before it and rewrites exactly
+its own versions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starkit.catalog import IMAGE_COLUMNS, RAW_TITLES_SCHEMA, TITLE_UPDATES_SCHEMA
+from starkit.catalog import IMAGE_COLUMNS, RAW_TITLE_COLUMNS, RAW_TITLES_SCHEMA, TITLE_CATALOG, TITLE_UPDATES_SCHEMA
+from starkit.functions.text import fold
 from starkit.operators import changes
-from starkit.sources.tables import read_parquet, write_parquet
+from starkit.operators.clean import clean_titles
+from starkit.operators.model import bridge
+from starkit.sources.tables import read_parquet
 
 WINNER_SCHEMA = (
     "show_id string, changed_at timestamp, change_id bigint, op_key string, "
     + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TITLE_UPDATES_SCHEMA.fields if f.name in IMAGE_COLUMNS)
 )
 
+DEFAULT_BUCKETS = 64
+
+RAW_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_TITLES_SCHEMA.fields)
+
 
 def read_change_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The change feed as a stream of Parquet files arriving in ``path``, with its declared schema."""
@@ -39,79 +53,168 @@ def read_change_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
-def merge_winners(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_winners(previous: DataFrame | None, new: DataFrame) -> DataFrame:
     """Winners after a batch: the greater (changed_at, change_id) per title of old and new."""
-    new = changes.winners(batch)
-    if previous is None:
-        return new
-    both = previous.unionByName(new)
+    both = new if previous is None else previous.unionByName(new)
     best = both.groupBy("show_id").agg(F.max(F.struct("changed_at", "change_id", "op_key", *IMAGE_COLUMNS)).alias("_w"))
     return best.select("show_id", "_w.*")
 
 
+@dataclass(frozen=True)
+class Summary:
+    """A figure kept current per bucket: ``partial`` maps one bucket's catalog rows to rows
+    carrying a ``bucket`` column, ``combine`` turns the partials of all buckets into the figure."""
+
+    partial: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+
+
+def _card_parts(catalog: DataFrame) -> DataFrame:
+    """Per bucket: title, movie and series counts, and the case-blind director names with rows."""
+    clean = clean_titles(catalog.drop("bucket"), TITLE_CATALOG).withColumn("bucket", F.col("_bucket"))
+    counts = clean.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.count_if(F.col("type") == "Movie").alias("movies"),
+        F.count_if(F.col("type") == "TV Show").alias("tv_shows"),
+    ).unpivot(["bucket"], ["titles", "movies", "tv_shows"], "kind", "n").withColumn("name", F.lit(None).cast("string"))
+    names = (
+        bridge(clean, "_bucket", TITLE_CATALOG.bridge("Director"))
+        .select(F.col("_bucket").alias("bucket"), fold("Director").alias("name"))
+        .groupBy("bucket", "name")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("kind", F.lit("director"))
+    )
+    return counts.select("bucket", "kind", "name", "n").unionByName(names.select("bucket", "kind", "name", "n"))
+
+
+def _cards(parts: DataFrame) -> DataFrame:
+    return parts.agg(
+        F.coalesce(F.sum(F.when(F.col("kind") == "titles", F.col("n"))), F.lit(0)).cast("bigint").alias("titles"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "movies", F.col("n"))), F.lit(0)).cast("bigint").alias("movies"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "tv_shows", F.col("n"))), F.lit(0)).cast("bigint").alias("tv_shows"),
+        F.count_distinct(F.when(F.col("kind") == "director", F.col("name"))).alias("directors"),
+    )
+
+
+# The dashboard's headline cards, kept per bucket: counts add up across buckets and the
+# director names of all buckets are counted once.
+KPI_CARDS = Summary(partial=_card_parts, combine=_cards)
+
+
 class CatalogStream:
-    """Keeps the current catalog of ``base`` (the starting catalog) under ``state``.
-
-    ``derived`` optionally maps a name to a function of the current catalog; each is
-    written as its own versioned table after every batch (the headline cards, say).
-    """
-
-    def __init__(
-        self,
-        base: DataFrame,
-        state: str,
-        derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-    ):
+    """Keeps the current catalog of ``base`` (the starting catalog) under ``state``."""
+
+    def __init__(self, base: DataFrame, state: str, summaries: dict[str, Summary] | None = None, buckets: int = DEFAULT_BUCKETS):
         self.spark = base.sparkSession
-        self.base = base
         self.state = state.rstrip("/")
-        self.derived = derived or {}
-
-    def _version(self, table: str, batch_id: int) -> str:
-        return f"{self.state}/{table}/batch={batch_id}"
-
-    def last_committed(self, before: int | None = None) -> int | None:
-        """The id of the last finished batch (optionally only ids below ``before``)."""
+        self.buckets = buckets
+        self.summaries = summaries or {}
+        self.base = base.select(*RAW_TITLE_COLUMNS)
+
+    def bucket_of(self, c: str = "show_id") -> F.Column:
+        return F.pmod(F.xxhash64(F.col(c)), F.lit(self.buckets)).cast("int")
+
+    # Storage layout: <state>/<table>/batch=<id>/bucket=<k> for every version a batch wrote,
+    # and <state>/<table>/batch=base/... for the starting catalog and its summaries.
+    def _write(self, df: DataFrame, table: str, version: str) -> None:
+        df.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.state}/{table}/batch={version}")
+
+    def _read(self, table: str, schema: str, latest: dict[int, str]) -> DataFrame:
+        """Rows of each bucket at its given version; a version is read once for all its buckets."""
+        by_version: dict[str, list[int]] = {}
+        for k, v in latest.items():
+            by_version.setdefault(v, []).append(k)
+        frames = [
+            self.spark.read.schema(f"{schema}, bucket int").parquet(f"{self.state}/{table}/batch={v}")
+            .filter(F.col("bucket").isin(ks))
+            for v, ks in sorted(by_version.items())
+        ]
+        if not frames:
+            return self.spark.createDataFrame([], f"{schema}, bucket int")
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def _has(self, path: str) -> bool:
         try:
-            commits = self.spark.read.schema("batch_id long").parquet(f"{self.state}/commits")
+            self.spark.read.schema("x int").parquet(path).limit(0).collect()
+            return True
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
+                return False
             raise
+
+    def _ensure_base(self) -> None:
+        """Split the starting catalog into buckets once, with each summary's partials."""
+        if self._has(f"{self.state}/ready"):
+            return
+        for name, summary in self.summaries.items():
+            rows = self.base.withColumn("_bucket", self.bucket_of())
+            self._write(summary.partial(rows), name, "base")
+        self._write(self.base.withColumn("bucket", self.bucket_of()), "catalog", "base")
+        # Marks the split as complete; a run stopped before this line redoes it.
+        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(f"{self.state}/ready")
+
+    def versions(self, before: int | None = None) -> dict[int, str]:
+        """For every bucket, the version holding its latest rows: a batch id, or 'base'."""
+        latest = {k: "base" for k in range(self.buckets)}
+        if not self._has(f"{self.state}/commits"):
+            return latest
+        commits = self.spark.read.schema("batch_id long, bucket int").parquet(f"{self.state}/commits")
         if before is not None:
             commits = commits.filter(F.col("batch_id") < before)
-        return commits.agg(F.max("batch_id")).first()[0]
-
-    def winners(self, batch_id: int | None) -> DataFrame | None:
-        if batch_id is None:
-            return None
-        return self.spark.read.schema(WINNER_SCHEMA).parquet(self._version("winners", batch_id))
+        # One row per rewritten bucket: bounded by the bucket count.
+        for r in commits.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect():
+            latest[r.bucket] = str(r.v)
+        return latest
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch; rewrites only this batch's own versions, then commits it."""
-        previous = self.winners(self.last_committed(before=batch_id))
-        merged = merge_winners(previous, batch)
-        write_parquet(merged, self._version("winners", batch_id))
-        won = self.winners(batch_id)
-        current_path = self._version("catalog", batch_id)
-        write_parquet(changes.apply_winners(self.base, won), current_path)
-        current = read_parquet(self.spark, current_path, RAW_TITLES_SCHEMA)
-        for name, fn in self.derived.items():
-            write_parquet(fn(current), self._version(name, batch_id))
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            f"{self.state}/commits"
+        """Merge one micro-batch; rewrites only the buckets it touches, then commits them."""
+        self._ensure_base()
+        version = str(batch_id)
+        self._write(changes.winners(batch).withColumn("bucket", self.bucket_of()), "incoming", version)
+        incoming = self.spark.read.schema(WINNER_SCHEMA + ", bucket int").parquet(
+            f"{self.state}/incoming/batch={version}"
         )
+        # The touched buckets: at most one row per bucket.
+        touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
+        if not touched:
+            return
+        before = self.versions(before=batch_id)
+        winner_versions = {k: before[k] for k in touched if before[k] != "base"}
+        old = self._read("winners", WINNER_SCHEMA, winner_versions).drop("bucket") if winner_versions else None
+        merged = merge_winners(old, incoming.drop("bucket")).withColumn("bucket", self.bucket_of())
+        self._write(merged, "winners", version)
+        won = self.spark.read.schema(WINNER_SCHEMA + ", bucket int").parquet(f"{self.state}/winners/batch={version}")
+
+        # A touched bucket is rebuilt from its starting rows and all of its winners so far.
+        start = self._read("catalog", RAW_DDL, {k: "base" for k in touched})
+        current = changes.apply_winners(start.drop("bucket"), won.drop("bucket")).withColumn("bucket", self.bucket_of())
+        self._write(current, "catalog", version)
+        rows = read_parquet(self.spark, f"{self.state}/catalog/batch={version}", RAW_TITLES_SCHEMA)
+        for name, summary in self.summaries.items():
+            self._write(summary.partial(rows.withColumn("_bucket", self.bucket_of())), name, version)
+        self.spark.createDataFrame([(batch_id, k) for k in touched], "batch_id long, bucket int").write.mode(
+            "append"
+        ).parquet(f"{self.state}/commits")
 
     def start(self, updates: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Run the merge over a change stream; progress is kept in ``checkpoint``."""
+        self._ensure_base()
         writer = updates.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
-    def current(self, table: str = "catalog") -> DataFrame:
-        """The latest committed version of the catalog (or of a derived table)."""
-        last = self.last_committed()
-        if last is None:
-            return self.base if table == "catalog" else self.derived[table](self.base)
-        path = self._version(table, last)
-        return read_parquet(self.spark, path, RAW_TITLES_SCHEMA) if table == "catalog" else self.spark.read.parquet(path)
+    def current(self) -> DataFrame:
+        """The current catalog: every bucket at its latest committed version."""
+        self._ensure_base()
+        return self._read("catalog", RAW_DDL, self.versions()).drop("bucket")
+
+    def summary(self, name: str) -> DataFrame:
+        """A kept figure over the current catalog, combined from every bucket's latest partial."""
+        self._ensure_base()
+        s = self.summaries[name]
+        probe = self.spark.read.parquet(f"{self.state}/{name}/batch=base")
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in probe.schema.fields if f.name != "bucket")
+        return s.combine(self._read(name, schema, self.versions()).drop("bucket"))

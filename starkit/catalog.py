@@ -117,9 +117,8 @@ STAR_SCHEMAS: dict[str, T.StructType] = {
 }
 STAR_TABLES = list(STAR_SCHEMAS)
 
-# The source catalog plus the eight star tables: the nine datasets a validation needs.
+# Name of the source catalog among the nine datasets a validation needs (it and the star).
 SOURCE_DATASET = "catalog"
-VALIDATION_DATASETS = [SOURCE_DATASET] + STAR_TABLES
 
 # File names a complete load of the landing folder holds.
 LANDING_FILE_NAMES = [

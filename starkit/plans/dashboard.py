@@ -41,9 +41,6 @@ def selection_genre_rating(spark: SparkSession, folder: str) -> DataFrame:
     return sel.selection_genre_rating(*_inputs(spark, folder, "selection_genre_rating"))
 
 
-PANELS = ("cards", "trend", "countries", "genre_rating")
-
-
 def publish_dashboard(star, selections: DataFrame, out: str) -> dict[str, str]:
     """Compute every panel for every saved selection and write each as a table under ``out``.
 

@@ -1,6 +1,5 @@
 """Sketch-based counts stay within their allowed 5% of the exact counts."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from oracle import duckdb_rows

@@ -130,9 +130,17 @@ def build_star(clean: DataFrame, folder: str, spec: CatalogSpec = TITLE_CATALOG)
     )
 
 
-def save_star(star: Star, folder: str) -> Star:
-    """Write every star table under ``folder/<table>`` and continue from the written copies."""
+DIMENSIONS = ("dim_type", "dim_rating", "dim_date")
+
+
+def save_star(star: Star, folder: str, stored: tuple[str, ...] = ()) -> Star:
+    """Write every star table under ``folder/<table>`` and continue from the written copies.
+
+    Tables named in ``stored`` already live at ``folder/<table>`` (a star built with
+    ``build_star(clean, folder)`` has its dimensions there) and are kept as they are.
+    """
     out = {}
     for name, df in star.tables().items():
-        out[name] = materialize(conform(df, STAR_SCHEMAS[name]), f"{folder}/{name}", STAR_SCHEMAS[name])
+        path = f"{folder}/{name}"
+        out[name] = df if name in stored else materialize(conform(df, STAR_SCHEMAS[name]), path, STAR_SCHEMAS[name])
     return Star(**out)

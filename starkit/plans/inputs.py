@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkit.catalog import CLEAN_TITLES_SCHEMA, TITLE_CATALOG
 from starkit.operators.clean import clean_titles
-from starkit.operators.model import Star, build_star, save_star
+from starkit.operators.model import DIMENSIONS, Star, build_star, save_star
 from starkit.session import run_folder
 from starkit.sources.tables import materialize, read_source
 
@@ -47,7 +47,8 @@ def written_star(clean: DataFrame, job: str) -> tuple[Star, str]:
     spark = clean.sparkSession
     work = run_folder(spark, job)
     kept = materialize(clean, f"{work}/clean_titles", CLEAN_TITLES_SCHEMA)
-    star = save_star(build_star(kept, f"{work}/keys", TITLE_CATALOG), f"{work}/star")
+    # The dimensions are written straight into the star folder; the rest follows them.
+    star = save_star(build_star(kept, f"{work}/star", TITLE_CATALOG), f"{work}/star", DIMENSIONS)
     return star, f"{work}/star"
 
 

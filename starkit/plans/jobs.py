@@ -17,7 +17,7 @@ from starkit.catalog import (
 )
 from starkit.operators import profile, quality, reports
 from starkit.operators.clean import clean_titles, fill_defaults
-from starkit.operators.model import Star, build_star
+from starkit.operators.model import DIMENSIONS, Star, build_star
 from starkit.plans.checks import VALIDATION_REPORT_SQL
 from starkit.plans.inputs import catalog_star
 from starkit.plans.modelling import STAR_BUILD_SQL
@@ -39,10 +39,14 @@ def read_star(spark: SparkSession, folder: str) -> Star:
     return Star(**{n: read_parquet(spark, f"{folder}/{n}", STAR_SCHEMAS[n]) for n in STAR_TABLES})
 
 
-def write_star(star: Star, folder: str) -> None:
-    """Store the eight star tables as ``folder/<table>``, replacing earlier versions."""
+def write_star(star: Star, folder: str, stored: tuple[str, ...] = ()) -> None:
+    """Store the eight star tables as ``folder/<table>``, replacing earlier versions.
+
+    Tables named in ``stored`` were already written there and are left as they are.
+    """
     for name, df in star.tables().items():
-        write_parquet(conform(df, STAR_SCHEMAS[name]), f"{folder}/{name}")
+        if name not in stored:
+            write_parquet(conform(df, STAR_SCHEMAS[name]), f"{folder}/{name}")
 
 
 def load_catalog(raw: DataFrame, out: str) -> DataFrame:
@@ -58,7 +62,7 @@ def load_catalog(raw: DataFrame, out: str) -> DataFrame:
     write_parquet(profile.null_profile(stages), f"{out}/_profile/null_profile")
     work = run_folder(spark, "load_catalog")
     clean = materialize(clean_titles(raw, TITLE_CATALOG), f"{work}/clean_titles", CLEAN_TITLES_SCHEMA)
-    write_star(build_star(clean, f"{work}/keys", TITLE_CATALOG), out)
+    write_star(build_star(clean, out, TITLE_CATALOG), out, DIMENSIONS)
     return reports.table_sizes(read_star(spark, out).tables())
 
 
@@ -174,8 +178,8 @@ def star_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star of the raw catalog of ``folder`` as CSV; rows written per table."""
     work = run_folder(spark, "star_csv_export")
     clean = materialize(clean_catalog_of(spark, folder), f"{work}/clean_titles", CLEAN_TITLES_SCHEMA)
-    star = build_star(clean, f"{work}/keys", TITLE_CATALOG)
-    write_star(star, f"{work}/star")
+    star = build_star(clean, f"{work}/star", TITLE_CATALOG)
+    write_star(star, f"{work}/star", DIMENSIONS)
     return export_star_csv(read_star(spark, f"{work}/star"), f"{work}/csv")
 
 

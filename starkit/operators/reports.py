@@ -257,3 +257,20 @@ def genre_rating_panels(star: Star, fact: DataFrame, k: int = 10) -> DataFrame:
         F.lit("rating").alias("panel"), F.lit(None).cast("int").alias("rank"), F.col("rating").alias("label"), "titles"
     )
     return genre_panel.unionByName(rating_panel)
+
+
+def genre_additions_trend(star: Star) -> DataFrame:
+    """Distinct titles added per year and genre, for the trend panel split by genre.
+
+    A title counts once per year and genre however many rows it or its genre list has.
+    Both sides are reduced to distinct (title, year) and (title, genre) pairs before the
+    join on show_id, so repeated rows never multiply.
+    """
+    dated = (
+        with_year(star.fact_titles.filter(F.col("DateKey").isNotNull()).select("show_id", "DateKey"), star.dim_date)
+        .filter(F.col("Year").isNotNull())
+        .select("show_id", "Year")
+        .distinct()
+    )
+    genres = star.bridge_genre.filter(F.col("Genre").isNotNull()).select("show_id", "Genre").distinct()
+    return dated.join(genres, "show_id").groupBy("Year", "Genre").agg(F.count(F.lit(1)).alias("titles"))

@@ -62,6 +62,11 @@ def top_countries(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_countries(catalog_star(spark, folder, "top_countries"))
 
 
+def genre_additions_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct titles added per year and genre."""
+    return reports.genre_additions_trend(catalog_star(spark, folder, "genre_additions_trend"))
+
+
 # The dashboard state the slicer queries show: header slicers, then a country and genre filter.
 SLICE_YEARS = (2019, 2020)
 SLICE_TYPES = ("Movie",)
@@ -189,3 +194,8 @@ FROM g QUALIFY rank <= 10
 UNION ALL
 SELECT 'rating', CAST(NULL AS INTEGER), r.rating, count(s.show_id)
 FROM sel s LEFT JOIN dim_rating r USING (RatingKey) GROUP BY r.rating"""
+GENRE_ADDITIONS_TREND_SQL = with_star("""
+SELECT d.Year, g.Genre, count(DISTINCT f.show_id) AS titles
+FROM fact_titles f JOIN dim_date d USING (DateKey) JOIN bridge_genre g USING (show_id)
+WHERE g.Genre IS NOT NULL
+GROUP BY d.Year, g.Genre""")

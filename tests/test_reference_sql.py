@@ -19,7 +19,7 @@ CASES = [
     ("reporting", "titles_by_type"), ("reporting", "reconciliation_summary"), ("reporting", "kpi_cards"),
     ("reporting", "additions_trend"), ("reporting", "additions_by_month"), ("reporting", "additions_by_weekday"),
     ("reporting", "top_countries"), ("reporting", "slice_year_type"), ("reporting", "cross_filter"),
-    ("reporting", "sliced_genre_rating"),
+    ("reporting", "sliced_genre_rating"), ("reporting", "genre_additions_trend"),
     ("dashboard", "selection_kpis"), ("dashboard", "selection_trend"),
     ("dashboard", "selection_top_countries"), ("dashboard", "selection_genre_rating"),
 ]

@@ -4,7 +4,7 @@ A saved selection is a set of (attribute, value) rows: values of one attribute a
 alternatives and all attributes must hold. Selections are never tested against every
 title. Each selection is driven by one of its attributes, the one expected to match
 least (a director before an actor, a genre, a country, a year and last a type): the
-saved values of the driving attribute are joined to the bridges or to the fact on the
+saved values of the leading attribute are joined to the bridges or to the fact on the
 value itself, which yields the selection's candidate titles. The other attributes then
 only verify candidates, through joins on (selection, title) or (selection, value). The
 saved values are a small table, broadcast after a size check, so a popular value (a hot
@@ -31,9 +31,9 @@ from starkit.sources.tables import materialize
 
 MEMBER_ATTRIBUTES = {"director": "Director", "actor": "Actor", "genre": "Genre", "country": "Country"}
 ROW_ATTRIBUTES = ("year", "type")
-# Attributes in the order they are tried as a selection's driver.
-DRIVER_ORDER = tuple(MEMBER_ATTRIBUTES) + ROW_ATTRIBUTES
-ATTRIBUTES = DRIVER_ORDER
+# Attributes in the order they are tried as a selection's leading attribute.
+LEAD_ORDER = tuple(MEMBER_ATTRIBUTES) + ROW_ATTRIBUTES
+ATTRIBUTES = LEAD_ORDER
 
 GROUP_KEYS = ["show_id", "TypeKey", "DateKey", "RatingKey"]
 
@@ -73,13 +73,13 @@ def fact_groups(star: Star) -> DataFrame:
     return star.fact_titles.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _drivers(used: DataFrame) -> DataFrame:
-    """Per selection: the attributes it needs and its driving attribute."""
-    rank = F.create_map(*[x for i, a in enumerate(DRIVER_ORDER) for x in (F.lit(a), F.lit(i))])
+def _leads(used: DataFrame) -> DataFrame:
+    """Per selection: the attributes it needs and its leading attribute."""
+    rank = F.create_map(*[x for i, a in enumerate(LEAD_ORDER) for x in (F.lit(a), F.lit(i))])
     per = used.select("selection_id", "attr").distinct().withColumn("_rank", rank[F.col("attr")])
     return per.groupBy("selection_id").agg(
         F.count(F.lit(1)).alias("needed"),
-        F.min_by("attr", "_rank").alias("driver"),
+        F.min_by("attr", "_rank").alias("lead"),
     )
 
 
@@ -88,10 +88,10 @@ def match_selections(star: Star, selections: DataFrame) -> SelectionMatch:
     work = run_folder(spark, "match_selections")
     used = materialize(used_filters(selections), f"{work}/used")
     ids = selections.select("selection_id").distinct()
-    drivers = materialize(_drivers(used), f"{work}/drivers")
-    unfiltered = ids.join(drivers, "selection_id", "left_anti")
+    leads = materialize(_leads(used), f"{work}/leads")
+    unfiltered = ids.join(leads, "selection_id", "left_anti")
     # Written tables of saved values: the planner broadcasts them by their file size.
-    small_used = used.join(drivers, "selection_id")
+    small_used = used.join(leads, "selection_id")
 
     groups = materialize(
         fact_groups(star)
@@ -103,40 +103,40 @@ def match_selections(star: Star, selections: DataFrame) -> SelectionMatch:
     # Titles having a chosen member, per selection and bridge attribute.
     member_hits = None
     for attr, member in MEMBER_ATTRIBUTES.items():
-        chosen = small_used.filter(F.col("attr") == attr).select("selection_id", "attr", "driver", F.col("value_key").alias("_k"))
+        chosen = small_used.filter(F.col("attr") == attr).select("selection_id", "attr", "lead", F.col("value_key").alias("_k"))
         rows = star.bridge(member).select("show_id", match_key(member).alias("_k"))
-        hits = rows.join(chosen, "_k").select("selection_id", "attr", "driver", "show_id").distinct()
+        hits = rows.join(chosen, "_k").select("selection_id", "attr", "lead", "show_id").distinct()
         member_hits = hits if member_hits is None else member_hits.unionByName(hits)
     member_hits = materialize(member_hits, f"{work}/member_hits")
 
-    # Candidates: the groups matching each selection's driving attribute.
+    # Candidates: the groups matching each selection's leading attribute.
     by_member = groups.join(
-        member_hits.filter(F.col("attr") == F.col("driver")).select("selection_id", "show_id"), "show_id"
+        member_hits.filter(F.col("attr") == F.col("lead")).select("selection_id", "show_id"), "show_id"
     )
     type_values = small_used.filter(F.col("attr") == "type").select(
-        "selection_id", "driver", F.col("value_key").alias("type_key")
+        "selection_id", "lead", F.col("value_key").alias("type_key")
     )
     year_values = small_used.filter(F.col("attr") == "year").select(
-        "selection_id", "driver", F.col("value_year").alias("Year")
+        "selection_id", "lead", F.col("value_year").alias("Year")
     )
-    by_type = groups.join(type_values.filter(F.col("driver") == "type").drop("driver"), "type_key")
-    by_year = groups.join(year_values.filter(F.col("driver") == "year").drop("driver"), "Year")
+    by_type = groups.join(type_values.filter(F.col("lead") == "type").drop("lead"), "type_key")
+    by_year = groups.join(year_values.filter(F.col("lead") == "year").drop("lead"), "Year")
     cols = ["selection_id", *GROUP_KEYS, "n", "type_key", "Year"]
     candidates = by_member.select(cols).unionByName(by_type.select(cols)).unionByName(by_year.select(cols))
 
     # Verification: every other attribute of the selection must hold too.
     other_members = (
-        member_hits.filter(F.col("attr") != F.col("driver"))
+        member_hits.filter(F.col("attr") != F.col("lead"))
         .groupBy("selection_id", "show_id")
         .agg(F.count(F.lit(1)).alias("_members"))
     )
-    type_ok = type_values.filter(F.col("driver") != "type").select("selection_id", "type_key", F.lit(1).alias("_type"))
-    year_ok = year_values.filter(F.col("driver") != "year").select("selection_id", "Year", F.lit(1).alias("_year"))
+    type_ok = type_values.filter(F.col("lead") != "type").select("selection_id", "type_key", F.lit(1).alias("_type"))
+    year_ok = year_values.filter(F.col("lead") != "year").select("selection_id", "Year", F.lit(1).alias("_year"))
     checked = (
         candidates.join(other_members, ["selection_id", "show_id"], "left")
         .join(type_ok, ["selection_id", "type_key"], "left")
         .join(year_ok, ["selection_id", "Year"], "left")
-        .join(drivers, "selection_id")
+        .join(leads, "selection_id")
     )
     held = 1 + F.coalesce("_members", F.lit(0)) + F.coalesce("_type", F.lit(0)) + F.coalesce("_year", F.lit(0))
     selected = checked.filter(held == F.col("needed")).select("selection_id", *GROUP_KEYS, "n")

@@ -19,6 +19,8 @@ from starkit.llm.corpus import stored
 # Distinct words whose ids a worker remembers, and ids it holds before it hands them on.
 WORDS_KEPT = 600_000
 IDS_AT_ONCE = 4_000_000
+# A control character with a token of its own.
+MARK = b"\x01"
 
 
 class WordIds(dict):
@@ -36,19 +38,25 @@ class WordIds(dict):
     def of(self, texts: list[bytes]) -> Iterator[bytes]:
         if len(self) > WORDS_KEPT:
             self.clear()
-        # Special tokens are found before letters are lower-cased: such texts are encoded whole.
-        words = [None if b"<|" in t else t.lower().split() for t in texts]
+        # Special tokens are found before letters are lower-cased, and the mark must stay
+        # ours: texts that hold either are encoded whole.
+        words = [None if b"<|" in t or MARK in t else t.lower().split() for t in texts]
         new = list({w for ws in words if ws for w in ws if w not in self})
         for at in range(0, len(new), 50_000):
-            part = new[at : at + 50_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, found))
+            self._learn(new[at : at + 50_000])
         for t, ws in zip(texts, words):
-            if ws is None:
-                ids = self.tokenizer.encode(t.decode(), add_special_tokens=False).ids
-                yield np.array(ids, dtype="<u4").tobytes()
-            else:
-                yield b"".join(map(self.__getitem__, ws))
+            yield self._encode(t).tobytes() if ws is None else b"".join(map(self.__getitem__, ws))
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found[0].ids, dtype="<u4")
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode many words at once, with a mark between them that shows where each ends."""
+        ids, mark = self._encode((b" " + MARK + b" ").join(words)), self._encode(MARK)
+        ends = np.flatnonzero(ids == mark[0]) * 4
+        raw = ids.tobytes()
+        self.update(zip(words, (raw[a:z] for a, z in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(raw)]))))
 
 
 @lru_cache(maxsize=1)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starkit.catalog import IMAGE_COLUMNS, RAW_TITLE_COLUMNS
 from starkit.functions.text import fold, strip
-from starkit.operators.joins import broadcast_if_small
 from starkit.operators.scan import count_preceding
 
 VALID_OPS = ("upsert", "delete")
@@ -57,8 +56,7 @@ def winners(updates: DataFrame) -> DataFrame:
 
 def apply_winners(raw: DataFrame, won: DataFrame) -> DataFrame:
     """The current catalog: raw rows of untouched titles, plus one row per winning upsert."""
-    touched = broadcast_if_small(won.select("show_id"))
-    untouched = raw.join(touched, "show_id", "left_anti")
+    untouched = raw.join(won.select("show_id"), "show_id", "left_anti")
     upserts = won.filter(F.col("op_key") == "upsert").select(*RAW_TITLE_COLUMNS)
     return untouched.select(*RAW_TITLE_COLUMNS).unionByName(upserts)
 

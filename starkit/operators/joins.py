@@ -1,22 +1,10 @@
-"""Join helpers: size-checked broadcasts, null-safe lookups, semi and anti joins on keys."""
+"""Join helpers: null-safe lookups, semi and anti joins on keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped whole to every task. The sides
-# broadcast here are dimensions and saved selections; their rows are a few dozen bytes.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` only after counting it; a larger side is joined by shuffle.
-
-    Counting runs a job, so pass a table that is cheap to count (written, or tiny).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def lookup(
     df: DataFrame, dim: DataFrame, left_on: str, right_on: str, take: list[str], null_safe: bool = True

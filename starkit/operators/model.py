@@ -8,16 +8,18 @@ written once per build so that every later lookup reads the same keys.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkit.catalog import STAR_SCHEMAS, TITLE_CATALOG, BridgeSpec, CatalogSpec
+from starkit.catalog import STAR_SCHEMAS, STAR_TABLES, TITLE_CATALOG, BridgeSpec, CatalogSpec
 from starkit.functions.dates import calendar_columns, date_key
 from starkit.functions.text import blank_to_null, strip
 from starkit.operators.joins import lookup
 from starkit.operators.scan import number_sorted
+from starkit.session import run_folder
 from starkit.sources.tables import conform, materialize
 
 
@@ -65,24 +67,27 @@ def dimension(df: DataFrame, column: str, key: str) -> DataFrame:
     return number_sorted(df.select(column).distinct(), column, key).select(key, column)
 
 
-@dataclass(frozen=True)
 class Star:
-    """The eight tables of the title star."""
+    """The eight tables of the title star, as attributes.
 
-    fact_titles: DataFrame
-    dim_type: DataFrame
-    dim_rating: DataFrame
-    dim_date: DataFrame
-    bridge_genre: DataFrame
-    bridge_country: DataFrame
-    bridge_director: DataFrame
-    bridge_actor: DataFrame
+    A table may be given as a function that builds it; the function runs when the table is first
+    used, so a report pays only for the tables it reads.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        self._tables = {n: t if isinstance(t, DataFrame) else cache(t) for n, t in tables.items()}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in STAR_TABLES:
+            raise AttributeError(name)
+        table = self._tables[name]
+        return table if isinstance(table, DataFrame) else table()
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {n: getattr(self, n) for n in STAR_TABLES}
 
     def replace(self, **tables: DataFrame) -> "Star":
-        return Star(**{**self.tables(), **tables})
+        return Star(**{**self._tables, **tables})
 
     def bridge(self, member: str) -> DataFrame:
         return {
@@ -105,28 +110,41 @@ def fact(clean: DataFrame, dim_type: DataFrame, dim_rating: DataFrame, spec: Cat
     )
 
 
+def labels(clean: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct values of several columns as text, ``column, value``, in one pass."""
+    pairs = F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns))
+    return clean.select(F.explode(pairs).alias("_pair")).select("_pair.*").distinct()
+
+
 def build_star(clean: DataFrame, folder: str, spec: CatalogSpec = TITLE_CATALOG) -> Star:
-    """Build the star over a clean catalog.
+    """Build the star over a clean catalog, each table when it is first used.
 
-    The three dimensions are written under ``folder`` first, so the fact's lookups use
-    fixed keys and broadcast after a size check. Fact and bridges stay lazy plans over
-    ``clean``; use :func:`save_star` to write them too.
+    The three dimensions come from one pass over the catalog and are written under ``folder``, so
+    the fact's lookups use fixed keys and broadcast after a size check. Fact and bridges stay
+    lazy plans over ``clean``; use :func:`save_star` to write them too.
     """
-    dim_type = materialize(dimension(clean, "type", "TypeKey"), f"{folder}/dim_type", STAR_SCHEMAS["dim_type"])
-    dim_rating = materialize(
-        dimension(clean, "rating", "RatingKey"), f"{folder}/dim_rating", STAR_SCHEMAS["dim_rating"]
-    )
-    dim_date = materialize(calendar(clean, spec.date_column), f"{folder}/dim_date", STAR_SCHEMAS["dim_date"])
-    bridges = {b.name: bridge(clean, spec.key, b) for b in spec.bridges}
+    day = spec.date_column
+
+    @cache
+    def found() -> DataFrame:
+        return materialize(labels(clean, ["type", "rating", day]), run_folder(clean.sparkSession, "labels"))
+
+    def keyed(column: str, key: str) -> DataFrame:
+        values = found().filter(F.col("column") == column).select(F.col("value").alias(column))
+        name = f"dim_{column}"
+        return materialize(number_sorted(values, column, key).select(key, column), f"{folder}/{name}", STAR_SCHEMAS[name])
+
+    def days() -> DataFrame:
+        dates = found().filter(F.col("column") == day).select(F.col("value").cast("date").alias(day))
+        return materialize(calendar(dates, day), f"{folder}/dim_date", STAR_SCHEMAS["dim_date"])
+
+    dim_type, dim_rating = cache(lambda: keyed("type", "TypeKey")), cache(lambda: keyed("rating", "RatingKey"))
     return Star(
-        fact_titles=fact(clean, dim_type, dim_rating, spec),
+        fact_titles=lambda: fact(clean, dim_type(), dim_rating(), spec),
         dim_type=dim_type,
         dim_rating=dim_rating,
-        dim_date=dim_date,
-        bridge_genre=bridges["Genre"],
-        bridge_country=bridges["Country"],
-        bridge_director=bridges["Director"],
-        bridge_actor=bridges["Actor"],
+        dim_date=days,
+        **{f"bridge_{b.name.lower()}": bridge(clean, spec.key, b) for b in spec.bridges},
     )
 
 

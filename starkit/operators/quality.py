@@ -164,9 +164,10 @@ def validation_report(source: DataFrame, star: Star) -> DataFrame:
 
 
 def verdict(findings: DataFrame) -> DataFrame:
-    """Failed errors, failed warnings, and whether the star passes (no failed error)."""
+    """Failed errors, failed warnings, and whether the star passes: nothing fatal and no failed error."""
     failed = ~F.col("passed")
     return findings.agg(
         F.count_if(failed & (F.col("severity") == "error")).alias("errors"),
         F.count_if(failed & (F.col("severity") == "warning")).alias("warnings"),
-    ).withColumn("passed", F.col("errors") == 0)
+        (F.count_if(failed & F.col("severity").isin("error", "fatal")) == 0).alias("passed"),
+    )

@@ -232,8 +232,13 @@ def narrow(star: Star, fact: DataFrame) -> Star:
 
 
 def cross_filter(star: Star, members: dict[str, tuple[str, ...]]) -> Star:
-    """Two-way filtering: chosen members narrow the titles, the titles narrow every bridge."""
+    """Two-way filtering: chosen members narrow the titles, the titles narrow every bridge.
+
+    Without chosen members the star stays as it is.
+    """
     kept = chosen_titles(star, members)
+    if kept is None:
+        return star
     fact = star.fact_titles.join(kept, "show_id", "left_semi")
     bridges = {BRIDGE_TABLE_OF[m]: star.bridge(m).join(kept, "show_id", "left_semi") for m in BRIDGE_TABLE_OF}
     return star.replace(fact_titles=fact, **bridges)

@@ -1,11 +1,9 @@
-"""Order-dependent numbering and counting that stays distributed for large inputs.
+"""Order-dependent numbering and counting that stays distributed for inputs of any size.
 
-A global window (``Window.orderBy`` without ``partitionBy``) moves every row to one
-task. That is right for a dimension of a few labels and wrong for anything that grows
-with the data, so these helpers switch to a range-partitioned plan past a size limit:
-rows are range-partitioned and sorted on the order key, each task numbers its own rows
-with pandas, and a table of per-partition totals (one row per partition, so its size is
-bounded by the partition count) supplies each partition's offset.
+A global window (``Window.orderBy`` without ``partitionBy``) moves every row to one task. These
+helpers range-partition the rows on the order key instead: each task numbers or counts its
+own slice, and a table of per-partition totals (one row per partition, so its size is bounded by
+the partition count) supplies what came before it.
 """
 
 from __future__ import annotations
@@ -20,56 +18,22 @@ from pyspark.sql import types as T
 from starkit.session import run_folder
 from starkit.sources.tables import materialize
 
-# Rows a single task may number with a global window.
-SINGLE_TASK_MAX_ROWS = 1_000_000
-
-
-def _sort_keys(order: list[str | Column]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
-
-
-def number_sorted(
-    df: DataFrame,
-    column: str,
-    key: str,
-    single_task_max: int = SINGLE_TASK_MAX_ROWS,
-    partitions: int | None = None,
-) -> DataFrame:
+def number_sorted(df: DataFrame, column: str, key: str) -> DataFrame:
     """Add ``key`` = 1..N following ``column`` ascending, nulls last.
 
-    Values must be distinct, so the numbering is deterministic whatever the partitioning.
+    Values must be distinct, so the numbering is deterministic whatever the partitioning. Rows
+    are range-partitioned and written once; each partition numbers its own, and a table with
+    one row per partition says how many rows come before it.
     """
-    order = _sort_keys([column])
-    if df.limit(single_task_max + 1).count() <= single_task_max:
-        return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return _number_distributed(df, order, key, partitions)
-
-
-def _number_distributed(df: DataFrame, order: list[Column], key: str, partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-
-    def local_positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        for pdf in batches:
-            pdf = pdf.assign(_local=range(seen, seen + len(pdf)))
-            seen += len(pdf)
-            yield pdf
-
-    # Written once: both the partition sizes and the numbered rows are read from the copy.
-    local = materialize(ranged.mapInPandas(local_positions, schema), run_folder(spark, "numbering"))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
+    order = F.col(column).asc_nulls_last()
+    ranged = df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
+    placed = materialize(ranged, run_folder(df.sparkSession, "numbering"))
+    earlier = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select("_pid", F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_pid").orderBy(order))
     return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(key, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+        placed.withColumn("_local", local).join(F.broadcast(offsets), "_pid")
+        .withColumn(key, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_pid", "_local", "_offset")
     )
 

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkit.functions.text import fold, match_key, strip
-from starkit.operators.joins import broadcast_if_small
 from starkit.operators.model import Star
 from starkit.operators.reports import approx_distinct, country_groups, with_rating
 from starkit.session import run_folder
@@ -84,6 +83,7 @@ def _leads(used: DataFrame) -> DataFrame:
 
 
 def match_selections(star: Star, selections: DataFrame) -> SelectionMatch:
+    """Match all selections once; every panel is computed from the result."""
     spark = selections.sparkSession
     work = run_folder(spark, "match_selections")
     used = materialize(used_filters(selections), f"{work}/used")
@@ -118,7 +118,7 @@ def match_selections(star: Star, selections: DataFrame) -> SelectionMatch:
     )
     year_values = small_used.filter(F.col("attr") == "year").select(
         "selection_id", "lead", F.col("value_year").alias("Year")
-    )
+    ).distinct()  # '2019' and '02019' are one year
     by_type = groups.join(type_values.filter(F.col("lead") == "type").drop("lead"), "type_key")
     by_year = groups.join(year_values.filter(F.col("lead") == "year").drop("lead"), "Year")
     cols = ["selection_id", *GROUP_KEYS, "n", "type_key", "Year"]
@@ -156,7 +156,7 @@ def _with_unfiltered(m: SelectionMatch, per_selection, star: Star) -> DataFrame:
     """
     filtered = per_selection(m.selected)
     once = per_selection(all_groups(m)).drop("selection_id")
-    replicated = broadcast_if_small(m.unfiltered_ids).join(once, how="cross")
+    replicated = m.unfiltered_ids.join(once, how="cross")
     return filtered.unionByName(replicated.select(filtered.columns))
 
 
@@ -191,9 +191,8 @@ def _cards(star: Star, exact_directors: bool):
     return compute
 
 
-def selection_kpis(star: Star, selections: DataFrame, exact_directors: bool = True) -> DataFrame:
+def selection_kpis(star: Star, m: SelectionMatch, exact_directors: bool = True) -> DataFrame:
     """Titles, movies, series and case-blind directors per saved selection; zeros when empty."""
-    m = match_selections(star, selections)
     cards = _with_unfiltered(m, _cards(star, exact_directors), star)
     zero = F.lit(0).cast("double") if not exact_directors else F.lit(0).cast("bigint")
     return m.selection_ids.join(cards, "selection_id", "left").select(
@@ -205,13 +204,13 @@ def selection_kpis(star: Star, selections: DataFrame, exact_directors: bool = Tr
     )
 
 
-def selection_trend(star: Star, selections: DataFrame) -> DataFrame:
+def selection_trend(star: Star, m: SelectionMatch) -> DataFrame:
     """Selected titles added per year, per saved selection."""
     def compute(selected: DataFrame) -> DataFrame:
         dated = selected.join(star.dim_date.select("DateKey", "Year"), "DateKey")
         return dated.groupBy("selection_id", "Year").agg(F.sum("n").cast("bigint").alias("titles"))
 
-    return _with_unfiltered(match_selections(star, selections), compute, star)
+    return _with_unfiltered(m, compute, star)
 
 
 def _top_per_selection(df: DataFrame, order: list, k: int) -> DataFrame:
@@ -224,7 +223,7 @@ def _top_per_selection(df: DataFrame, order: list, k: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
 
 
-def selection_top_countries(star: Star, selections: DataFrame, k: int = 5) -> DataFrame:
+def selection_top_countries(star: Star, m: SelectionMatch, k: int = 5) -> DataFrame:
     """The ``k`` countries with most selected titles, per saved selection."""
     def compute(selected: DataFrame) -> DataFrame:
         rows = _selected_titles(selected).join(star.bridge_country, "show_id")
@@ -232,10 +231,10 @@ def selection_top_countries(star: Star, selections: DataFrame, k: int = 5) -> Da
         top = _top_per_selection(groups, [F.col("titles").desc(), F.col("Country").asc()], k)
         return top.select("selection_id", "rank", "Country", "titles")
 
-    return _with_unfiltered(match_selections(star, selections), compute, star)
+    return _with_unfiltered(m, compute, star)
 
 
-def selection_genre_rating(star: Star, selections: DataFrame, k: int = 10) -> DataFrame:
+def selection_genre_rating(star: Star, m: SelectionMatch, k: int = 10) -> DataFrame:
     """Genre panel (top ``k``) and rating panel (all ratings), per saved selection."""
     def compute(selected: DataFrame) -> DataFrame:
         genre_rows = _selected_titles(selected).join(star.bridge_genre, "show_id")
@@ -253,5 +252,5 @@ def selection_genre_rating(star: Star, selections: DataFrame, k: int = 10) -> Da
         )
         return genre_panel.unionByName(rating_panel)
 
-    return _with_unfiltered(match_selections(star, selections), compute, star)
+    return _with_unfiltered(m, compute, star)
 

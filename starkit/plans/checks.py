@@ -1,6 +1,7 @@
 """Integrity and case checks on the star of the raw catalog of a folder, and the landing check.
 
-Checks run on the star as written and read back, the form later consumers see.
+The whole report runs on the star as written and read back, the form later consumers see. A single
+check builds only the tables that it compares.
 """
 
 from __future__ import annotations
@@ -10,62 +11,62 @@ from pyspark.sql import functions as F
 
 from starkit.catalog import LANDING_FILE_NAMES
 from starkit.operators import quality
-from starkit.plans.inputs import raw_titles, saved_star
+from starkit.plans.inputs import catalog_star, raw_titles, saved_star
 from starkit.plans.reference_sql import with_star
 from starkit.sources.tables import read_source
 
 
 def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Error unless the fact has as many rows as the raw catalog."""
-    star = saved_star(spark, folder, "check_row_count")
+    star = catalog_star(spark, folder, "check_row_count")
     return quality.row_count_check(raw_titles(spark, folder), star.fact_titles)
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Error unless show_id identifies fact rows."""
-    star = saved_star(spark, folder, "check_primary_key")
+    star = catalog_star(spark, folder, "check_primary_key")
     return quality.primary_key_check(star.fact_titles, "show_id", "fact_titles.show_id")
 
 
 def check_fk_type(spark: SparkSession, folder: str) -> DataFrame:
-    star = saved_star(spark, folder, "check_fk_type")
+    star = catalog_star(spark, folder, "check_fk_type")
     return quality.foreign_key_check(star.fact_titles, star.dim_type, "TypeKey", "fact_titles.TypeKey")
 
 
 def check_fk_rating(spark: SparkSession, folder: str) -> DataFrame:
-    star = saved_star(spark, folder, "check_fk_rating")
+    star = catalog_star(spark, folder, "check_fk_rating")
     return quality.foreign_key_check(star.fact_titles, star.dim_rating, "RatingKey", "fact_titles.RatingKey")
 
 
 def check_fk_date(spark: SparkSession, folder: str) -> DataFrame:
-    star = saved_star(spark, folder, "check_fk_date")
+    star = catalog_star(spark, folder, "check_fk_date")
     return quality.foreign_key_check(star.fact_titles, star.dim_date, "DateKey", "fact_titles.DateKey")
 
 
 def check_null_date_key(spark: SparkSession, folder: str) -> DataFrame:
     """Warning with the number of titles the calendar cannot place."""
-    star = saved_star(spark, folder, "check_null_date_key")
+    star = catalog_star(spark, folder, "check_null_date_key")
     return quality.not_null_check(star.fact_titles, "DateKey", "fact_titles.DateKey", "null_date_key")
 
 
 def check_bridge_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Per bridge, show_ids missing from the fact."""
-    return quality.bridge_orphans_check(saved_star(spark, folder, "check_bridge_orphans"))
+    return quality.bridge_orphans_check(catalog_star(spark, folder, "check_bridge_orphans"))
 
 
 def check_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Exact minus case-blind distinct counts of directors, actors and countries."""
-    return quality.case_variant_counts(saved_star(spark, folder, "check_case_variants"))
+    return quality.case_variant_counts(catalog_star(spark, folder, "check_case_variants"))
 
 
 def case_variant_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The first four values colliding by case, per checked bridge column."""
-    return quality.case_variant_examples(saved_star(spark, folder, "case_variant_examples"))
+    return quality.case_variant_examples(catalog_star(spark, folder, "case_variant_examples"))
 
 
 def case_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every group of spellings equal but for case."""
-    return quality.case_variant_groups(saved_star(spark, folder, "case_variant_groups"))
+    return quality.case_variant_groups(catalog_star(spark, folder, "case_variant_groups"))
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:

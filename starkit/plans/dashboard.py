@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.operators import selections as sel
+from starkit.operators.model import Star
 from starkit.plans.inputs import catalog_star
 from starkit.plans.reference_sql import WS, star_sql, strip_sql
 from starkit.session import run_folder
 from starkit.sources.tables import read_source, write_parquet
 
 
-def _inputs(spark: SparkSession, folder: str, job: str):
-    return catalog_star(spark, folder, job, keep_clean=True), read_source(spark, folder, "filter_selections")
+def _inputs(spark: SparkSession, folder: str, job: str) -> tuple[Star, sel.SelectionMatch]:
+    star = catalog_star(spark, folder, job, keep_clean=True)
+    return star, sel.match_selections(star, read_source(spark, folder, "filter_selections"))
 
 
 def selection_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,17 +43,17 @@ def selection_genre_rating(spark: SparkSession, folder: str) -> DataFrame:
     return sel.selection_genre_rating(*_inputs(spark, folder, "selection_genre_rating"))
 
 
-def publish_dashboard(star, selections: DataFrame, out: str) -> dict[str, str]:
+def publish_dashboard(star: Star, matched: sel.SelectionMatch, out: str) -> dict[str, str]:
     """Compute every panel for every saved selection and write each as a table under ``out``.
 
-    The selections are matched once per panel against the same star; each panel is a
-    separate table so the reporting tool can refresh them independently.
+    The selections are matched once for all panels; each panel is a separate table, so the
+    reporting tool can refresh them independently.
     """
     panels = {
-        "cards": sel.selection_kpis(star, selections),
-        "trend": sel.selection_trend(star, selections),
-        "countries": sel.selection_top_countries(star, selections),
-        "genre_rating": sel.selection_genre_rating(star, selections),
+        "cards": sel.selection_kpis(star, matched),
+        "trend": sel.selection_trend(star, matched),
+        "countries": sel.selection_top_countries(star, matched),
+        "genre_rating": sel.selection_genre_rating(star, matched),
     }
     paths = {}
     for name, df in panels.items():
@@ -66,8 +68,8 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Returns one row per published panel and selection: how many rows the panel holds
     for that selection.
     """
-    star, selections = _inputs(spark, folder, "dashboard_refresh")
-    paths = publish_dashboard(star, selections, run_folder(spark, "dashboard_refresh") + "/panels")
+    star, matched = _inputs(spark, folder, "dashboard_refresh")
+    paths = publish_dashboard(star, matched, run_folder(spark, "dashboard_refresh") + "/panels")
     parts = [
         spark.read.parquet(p).groupBy("selection_id").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("panel"), "selection_id", "rows"

@@ -11,7 +11,8 @@ from starkit.plans.inputs import raw_titles, star_of
 from starkit.plans.reference_sql import strip_sql, star_sql
 from starkit.plans.reporting import RECONCILIATION_SELECT
 from starkit.session import run_folder
-from starkit.sources.tables import materialize, read_source, write_parquet
+from starkit.sources.tables import materialize, read_parquet, read_source, write_parquet
+from starkit.sources.versions import commit_version, current_version, new_version
 
 
 def _updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,17 +30,25 @@ def late_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_catalog(raw: DataFrame, updates: DataFrame, out: str) -> DataFrame:
-    """Merge the change feed into the catalog and write the result under ``out``.
+    """Merge the change feed into the catalog and make the result the current version of ``out``.
 
-    Writes ``out/winners`` (the winning change per title), ``out/rejected`` (changes
-    that cannot be applied) and ``out/catalog`` (the current catalog), and returns the
-    current catalog read back. Merging the same changes into the result again yields
-    the same catalog: winning upserts replace their titles by the same image and
-    winning deletes find nothing left to delete.
+    A version holds ``winners`` (the winning change per title), ``rejected`` (changes that cannot be
+    applied) and ``catalog``, which is returned read back. ``raw`` may be the catalog stored in ``out``
+    itself (:func:`stored_catalog`). Merging the same changes into the result again yields
+    the same catalog: winning upserts replace their titles by the same image and winning
+    deletes find nothing left to delete.
     """
-    write_parquet(changes.rejected_changes(updates), f"{out}/rejected")
-    won = materialize(changes.winners(updates), f"{out}/winners")
-    return materialize(changes.apply_winners(raw, won), f"{out}/catalog", RAW_TITLES_SCHEMA)
+    version = new_version(out)
+    write_parquet(changes.rejected_changes(updates), f"{version}/rejected")
+    won = materialize(changes.winners(updates), f"{version}/winners")
+    merged = materialize(changes.apply_winners(raw, won), f"{version}/catalog", RAW_TITLES_SCHEMA)
+    commit_version(raw.sparkSession, out, version)
+    return merged
+
+
+def stored_catalog(spark: SparkSession, out: str) -> DataFrame:
+    """The catalog as the latest complete merge into ``out`` left it."""
+    return read_parquet(spark, f"{current_version(spark, out)}/catalog", RAW_TITLES_SCHEMA)
 
 
 def current_catalog(spark: SparkSession, folder: str, job: str) -> DataFrame:

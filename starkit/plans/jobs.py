@@ -1,7 +1,7 @@
 """End-to-end jobs: load the catalog into a star, validate a stored star, publish CSV, profile.
 
-Each job takes its input and output locations as arguments. Outputs are replaced as a
-whole on a rerun, and intermediate tables go to a fresh folder under the session's
+Each job takes its input and output locations as arguments. A stored star is replaced as a
+whole on a rerun, when its new version is complete, and intermediate tables go to a fresh folder under the session's
 shared checkpoint folder.
 """
 
@@ -17,7 +17,7 @@ from starkit.catalog import (
 )
 from starkit.operators import profile, quality, reports
 from starkit.operators.clean import clean_titles, fill_defaults
-from starkit.operators.model import DIMENSIONS, Star, build_star
+from starkit.operators.model import DIMENSIONS, Star, build_star, save_star
 from starkit.plans.checks import VALIDATION_REPORT_SQL
 from starkit.plans.inputs import catalog_star
 from starkit.plans.modelling import STAR_BUILD_SQL
@@ -25,6 +25,7 @@ from starkit.plans.reference_sql import with_star
 from starkit.session import run_folder
 from starkit.sources.csv import read_csv, write_csv
 from starkit.sources.tables import conform, materialize, read_parquet, write_parquet
+from starkit.sources.versions import commit_version, current_version, new_version
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -35,34 +36,34 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
-    """Load the eight star tables stored under ``folder/<table>`` with their declared schemas."""
-    return Star(**{n: read_parquet(spark, f"{folder}/{n}", STAR_SCHEMAS[n]) for n in STAR_TABLES})
+    """Load the star stored under ``folder``, in its current version, with its declared schemas."""
+    at = current_version(spark, folder)
+    return Star(**{n: read_parquet(spark, f"{at}/{n}", STAR_SCHEMAS[n]) for n in STAR_TABLES})
 
 
-def write_star(star: Star, folder: str, stored: tuple[str, ...] = ()) -> None:
-    """Store the eight star tables as ``folder/<table>``, replacing earlier versions.
-
-    Tables named in ``stored`` were already written there and are left as they are.
-    """
-    for name, df in star.tables().items():
-        if name not in stored:
-            write_parquet(conform(df, STAR_SCHEMAS[name]), f"{folder}/{name}")
+def write_star(star: Star, folder: str) -> None:
+    """Store the eight star tables under ``folder`` as its new current version."""
+    version = new_version(folder)
+    save_star(star, version)
+    commit_version(star.fact_titles.sparkSession, folder, version)
 
 
 def load_catalog(raw: DataFrame, out: str) -> DataFrame:
     """The load job: profile, clean once, build and write the star under ``out``.
 
-    ``raw`` must carry the raw catalog's declared schema. The null profile before and
-    after filling is written to ``out/_profile/null_profile``. Returns one row per star
-    table with the number of rows written.
+    ``raw`` must carry the raw catalog's declared schema. The star and its null profile before and
+    after filling (``null_profile``) become the current version of ``out`` once they are complete;
+    until then readers see the earlier star. Returns one row per star table with the number of rows written.
     """
     spark = raw.sparkSession
     raw = conform(raw, RAW_TITLES_SCHEMA)
     stages = {"raw": raw, "filled": fill_defaults(raw, TITLE_CATALOG.fill_labels)}
-    write_parquet(profile.null_profile(stages), f"{out}/_profile/null_profile")
+    version = new_version(out)
+    write_parquet(profile.null_profile(stages), f"{version}/null_profile")
     work = run_folder(spark, "load_catalog")
     clean = materialize(clean_titles(raw, TITLE_CATALOG), f"{work}/clean_titles", CLEAN_TITLES_SCHEMA)
-    write_star(build_star(clean, out, TITLE_CATALOG), out, DIMENSIONS)
+    save_star(build_star(clean, version, TITLE_CATALOG), version, DIMENSIONS)
+    commit_version(spark, out, version)
     return reports.table_sizes(read_star(spark, out).tables())
 
 
@@ -103,7 +104,8 @@ def validate_catalog(spark: SparkSession, source: str, star_folder: str, figures
     with its declared schema and all thirteen checks run on the tables as stored. When
     ``figures`` is given, the report figures and the verdict are written there.
     """
-    paths = {SOURCE_DATASET: source, **{n: f"{star_folder}/{n}" for n in STAR_TABLES}}
+    at = current_version(spark, star_folder)
+    paths = {SOURCE_DATASET: source, **{n: f"{at}/{n}" for n in STAR_TABLES}}
     missing = [n for n, p in paths.items() if dataset_missing(spark, p)]
     if missing:
         findings = spark.createDataFrame(
@@ -137,9 +139,13 @@ def catalog_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row, ``same``: true when two tables hold the same rows as multisets."""
-    diff = a.exceptAll(b).unionByName(b.exceptAll(a))
-    return diff.agg((F.count(F.lit(1)) == 0).alias("same"))
+    """One row, ``same``: true when two tables hold the same rows as multisets.
+
+    Rows of one count up and rows of the other down, so each row is shuffled once.
+    """
+    signed = a.withColumn("_sign", F.lit(1)).unionByName(b.withColumn("_sign", F.lit(-1)))
+    counts = signed.groupBy(*a.columns).agg(F.sum("_sign").alias("_more")).filter("_more <> 0")
+    return counts.agg((F.count(F.lit(1)) == 0).alias("same"))
 
 
 def star_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,9 +184,8 @@ def star_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star of the raw catalog of ``folder`` as CSV; rows written per table."""
     work = run_folder(spark, "star_csv_export")
     clean = materialize(clean_catalog_of(spark, folder), f"{work}/clean_titles", CLEAN_TITLES_SCHEMA)
-    star = build_star(clean, f"{work}/star", TITLE_CATALOG)
-    write_star(star, f"{work}/star", DIMENSIONS)
-    return export_star_csv(read_star(spark, f"{work}/star"), f"{work}/csv")
+    star = save_star(build_star(clean, f"{work}/star", TITLE_CATALOG), f"{work}/star", DIMENSIONS)
+    return export_star_csv(star, f"{work}/csv")
 
 
 def clean_catalog_of(spark: SparkSession, folder: str) -> DataFrame:

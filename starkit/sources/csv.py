@@ -9,6 +9,8 @@ is read by one task; export many files, or convert to Parquet once on arrival.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +26,6 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Stands for a quoted empty field while reading, so that it stays apart from null.
-_EMPTY_MARK = "\u0001"
-
 _COMMON = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
@@ -65,12 +64,14 @@ def read_csv(
     also become null. Turn ``multi_line`` off for exports without line breaks inside
     values, which lets Spark split large files.
     """
+    # Stands for a quoted empty field during this read, so that it stays apart from null.
+    empty_mark = f"\u0001{uuid.uuid4().hex}"
     df = (
         spark.read.options(**_COMMON)
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", "FAILFAST")
         .option("nullValue", "")
-        .option("emptyValue", _EMPTY_MARK)
+        .option("emptyValue", empty_mark)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("dateFormat", "yyyy-MM-dd")
@@ -80,7 +81,7 @@ def read_csv(
     tokens = [t for t in (missing_tokens or ()) if t]
     text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     # A quoted empty field arrives as the mark; anything else empty was an unquoted null.
-    fixed = {c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in text}
+    fixed = {c: F.when(F.col(c) == empty_mark, F.lit("")).otherwise(F.col(c)) for c in text}
     if tokens:
         fixed = {c: F.when(~e.isin(tokens), e) for c, e in fixed.items()}
     return conform(df.withColumns(fixed), schema)

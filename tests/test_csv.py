@@ -18,6 +18,7 @@ ROWS = [
     ("s1", "Movie", "Alpha, the \"First\"", "Ann Lee", "Bo Kim, Cy Diaz", "France", "March 7, 2019", 2019, "PG", "90 min", "Dramas", "one\nline two"),
     ("s2", "TV Show", "  padded  ", None, "", "India,", "  May 1, 2020", 2020, "NA", None, "Comedies", 'say "hi", twice'),
     ("s3", "Movie", "", "ann lee", None, None, None, 2018, "R", "1 Season", None, None),
+    ("s4", "Movie", "\u0001", "ann lee", None, None, None, 2018, "R", "1 Season", None, None),
 ]
 
 

@@ -34,11 +34,10 @@ def test_count_preceding_matches_brute_force(spark, partitions):
     assert got == want
 
 
-@pytest.mark.parametrize("single_task_max", [1_000_000, 5])
-def test_number_sorted_is_dense_and_ordered(spark, single_task_max):
+def test_number_sorted_is_dense_and_ordered(spark):
     values = [("b",), ("a",), (None,), ("B",), ("é",), ("aa",), ("Z",), ("z",)]
     df = spark.createDataFrame(values, "v string")
-    got = [(r.k, r.v) for r in number_sorted(df, "v", "k", single_task_max=single_task_max, partitions=3).orderBy("k").collect()]
+    got = [(r.k, r.v) for r in number_sorted(df, "v", "k").orderBy("k").collect()]
     ordered = sorted([v for (v,) in values if v is not None]) + [None]
     assert got == list(zip(range(1, len(values) + 1), ordered))
 

@@ -11,15 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkit.catalog import STAR_SCHEMAS, STAR_TABLES, TITLE_CATALOG, BridgeSpec, CatalogSpec
 from starkit.functions.dates import calendar_columns, date_key
 from starkit.functions.text import blank_to_null, strip
 from starkit.operators.joins import lookup
-from starkit.operators.scan import number_sorted
-from starkit.session import run_folder
 from starkit.sources.tables import conform, materialize
 
 
@@ -62,9 +60,21 @@ def calendar(df: DataFrame, column: str) -> DataFrame:
     return date_spine(df, column).select(*calendar_columns("Date"))
 
 
-def dimension(df: DataFrame, column: str, key: str) -> DataFrame:
-    """Distinct values numbered 1..N in code-point order, null last: (key, column)."""
-    return number_sorted(df.select(column).distinct(), column, key).select(key, column)
+def numbered_labels(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct values of several columns, found in one pass: ``column, value, number``.
+
+    Values are text, numbered 1..N per column in code-point order, null last. The columns of a dimension
+    hold labels, few however long the table is; only those are sorted.
+    """
+    pairs = F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns))
+    found = df.select(F.explode(pairs).alias("_pair")).select("_pair.*").distinct()
+    order = Window.partitionBy("column").orderBy(F.col("value").asc_nulls_last())
+    return found.withColumn("number", F.row_number().over(order))
+
+
+def dimension(labels: DataFrame, column: str, key: str) -> DataFrame:
+    """One column's labels as a keyed dimension: (key, column)."""
+    return labels.filter(F.col("column") == column).select(F.col("number").alias(key), F.col("value").alias(column))
 
 
 class Star:
@@ -110,55 +120,38 @@ def fact(clean: DataFrame, dim_type: DataFrame, dim_rating: DataFrame, spec: Cat
     )
 
 
-def labels(clean: DataFrame, columns: list[str]) -> DataFrame:
-    """The distinct values of several columns as text, ``column, value``, in one pass."""
-    pairs = F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns))
-    return clean.select(F.explode(pairs).alias("_pair")).select("_pair.*").distinct()
-
-
 def build_star(clean: DataFrame, folder: str, spec: CatalogSpec = TITLE_CATALOG) -> Star:
     """Build the star over a clean catalog, each table when it is first used.
 
-    The three dimensions come from one pass over the catalog and are written under ``folder``, so
-    the fact's lookups use fixed keys and broadcast after a size check. Fact and bridges stay
-    lazy plans over ``clean``; use :func:`save_star` to write them too.
+    The three dimensions come from one pass over the catalog, whose small result is written to
+    ``folder``, so that every lookup uses the same keys and broadcasts after a size check. Fact and
+    bridges stay lazy plans over ``clean``; use :func:`save_star` to write all tables.
     """
     day = spec.date_column
 
     @cache
-    def found() -> DataFrame:
-        return materialize(labels(clean, ["type", "rating", day]), run_folder(clean.sparkSession, "labels"))
+    def labels() -> DataFrame:
+        return materialize(numbered_labels(clean, ["type", "rating", day]), f"{folder}/labels")
+
+    def dim_type() -> DataFrame:
+        return dimension(labels(), "type", "TypeKey")
 
-    def keyed(column: str, key: str) -> DataFrame:
-        values = found().filter(F.col("column") == column).select(F.col("value").alias(column))
-        name = f"dim_{column}"
-        return materialize(number_sorted(values, column, key).select(key, column), f"{folder}/{name}", STAR_SCHEMAS[name])
+    def dim_rating() -> DataFrame:
+        return dimension(labels(), "rating", "RatingKey")
 
-    def days() -> DataFrame:
-        dates = found().filter(F.col("column") == day).select(F.col("value").cast("date").alias(day))
-        return materialize(calendar(dates, day), f"{folder}/dim_date", STAR_SCHEMAS["dim_date"])
+    def dim_date() -> DataFrame:
+        return calendar(dimension(labels(), day, "_").select(F.col(day).cast("date").alias(day)), day)
 
-    dim_type, dim_rating = cache(lambda: keyed("type", "TypeKey")), cache(lambda: keyed("rating", "RatingKey"))
     return Star(
         fact_titles=lambda: fact(clean, dim_type(), dim_rating(), spec),
         dim_type=dim_type,
         dim_rating=dim_rating,
-        dim_date=days,
+        dim_date=dim_date,
         **{f"bridge_{b.name.lower()}": bridge(clean, spec.key, b) for b in spec.bridges},
     )
 
 
-DIMENSIONS = ("dim_type", "dim_rating", "dim_date")
-
-
-def save_star(star: Star, folder: str, stored: tuple[str, ...] = ()) -> Star:
-    """Write every star table under ``folder/<table>`` and continue from the written copies.
-
-    Tables named in ``stored`` already live at ``folder/<table>`` (a star built with
-    ``build_star(clean, folder)`` has its dimensions there) and are kept as they are.
-    """
-    out = {}
-    for name, df in star.tables().items():
-        path = f"{folder}/{name}"
-        out[name] = df if name in stored else materialize(conform(df, STAR_SCHEMAS[name]), path, STAR_SCHEMAS[name])
-    return Star(**out)
+def save_star(star: Star, folder: str) -> Star:
+    """Write every star table under ``folder/<table>`` and continue from the written copies."""
+    schemas = STAR_SCHEMAS
+    return Star(**{n: materialize(conform(t, schemas[n]), f"{folder}/{n}", schemas[n]) for n, t in star.tables().items()})

@@ -1,9 +1,9 @@
-"""Order-dependent numbering and counting that stays distributed for inputs of any size.
+"""Order-dependent counting that stays distributed for inputs of any size.
 
-A global window (``Window.orderBy`` without ``partitionBy``) moves every row to one task. These
-helpers range-partition the rows on the order key instead: each task numbers or counts its
-own slice, and a table of per-partition totals (one row per partition, so its size is bounded by
-the partition count) supplies what came before it.
+A window over a large segment moves all its rows to one task. Here rows are range-partitioned
+on segment and order key instead: each task counts its own slice, and a table of per-partition
+totals (one row per partition, so its size is bounded by the partition count) supplies
+what came before it.
 """
 
 from __future__ import annotations
@@ -18,26 +18,6 @@ from pyspark.sql import types as T
 from starkit.session import run_folder
 from starkit.sources.tables import materialize
 
-def number_sorted(df: DataFrame, column: str, key: str) -> DataFrame:
-    """Add ``key`` = 1..N following ``column`` ascending, nulls last.
-
-    Values must be distinct, so the numbering is deterministic whatever the partitioning. Rows
-    are range-partitioned and written once; each partition numbers its own, and a table with
-    one row per partition says how many rows come before it.
-    """
-    order = F.col(column).asc_nulls_last()
-    ranged = df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
-    placed = materialize(ranged, run_folder(df.sparkSession, "numbering"))
-    earlier = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select("_pid", F.coalesce(earlier, F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_pid").orderBy(order))
-    return (
-        placed.withColumn("_local", local).join(F.broadcast(offsets), "_pid")
-        .withColumn(key, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_pid", "_local", "_offset")
-    )
-
-
 def count_preceding(
     df: DataFrame,
     segment: list[str],

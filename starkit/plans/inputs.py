@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkit.catalog import CLEAN_TITLES_SCHEMA, TITLE_CATALOG
 from starkit.operators.clean import clean_titles
-from starkit.operators.model import DIMENSIONS, Star, build_star, save_star
+from starkit.operators.model import Star, build_star, save_star
 from starkit.session import run_folder
 from starkit.sources.tables import materialize, read_source
 
@@ -21,7 +21,7 @@ def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_of(clean: DataFrame, job: str) -> Star:
-    """The star over a clean catalog, its dimensions written to a fresh run folder."""
+    """The star over a clean catalog, its labels written to a fresh run folder."""
     return build_star(clean, run_folder(clean.sparkSession, job), TITLE_CATALOG)
 
 
@@ -47,8 +47,7 @@ def written_star(clean: DataFrame, job: str) -> tuple[Star, str]:
     spark = clean.sparkSession
     work = run_folder(spark, job)
     kept = materialize(clean, f"{work}/clean_titles", CLEAN_TITLES_SCHEMA)
-    # The dimensions are written straight into the star folder; the rest follows them.
-    star = save_star(build_star(kept, f"{work}/star", TITLE_CATALOG), f"{work}/star", DIMENSIONS)
+    star = save_star(build_star(kept, work, TITLE_CATALOG), f"{work}/star")
     return star, f"{work}/star"
 
 

@@ -17,7 +17,7 @@ from starkit.catalog import (
 )
 from starkit.operators import profile, quality, reports
 from starkit.operators.clean import clean_titles, fill_defaults
-from starkit.operators.model import DIMENSIONS, Star, build_star, save_star
+from starkit.operators.model import Star, build_star, save_star
 from starkit.plans.checks import VALIDATION_REPORT_SQL
 from starkit.plans.inputs import catalog_star
 from starkit.plans.modelling import STAR_BUILD_SQL
@@ -62,7 +62,7 @@ def load_catalog(raw: DataFrame, out: str) -> DataFrame:
     write_parquet(profile.null_profile(stages), f"{version}/null_profile")
     work = run_folder(spark, "load_catalog")
     clean = materialize(clean_titles(raw, TITLE_CATALOG), f"{work}/clean_titles", CLEAN_TITLES_SCHEMA)
-    save_star(build_star(clean, version, TITLE_CATALOG), version, DIMENSIONS)
+    save_star(build_star(clean, work, TITLE_CATALOG), version)
     commit_version(spark, out, version)
     return reports.table_sizes(read_star(spark, out).tables())
 
@@ -184,7 +184,7 @@ def star_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star of the raw catalog of ``folder`` as CSV; rows written per table."""
     work = run_folder(spark, "star_csv_export")
     clean = materialize(clean_catalog_of(spark, folder), f"{work}/clean_titles", CLEAN_TITLES_SCHEMA)
-    star = save_star(build_star(clean, f"{work}/star", TITLE_CATALOG), f"{work}/star", DIMENSIONS)
+    star = save_star(build_star(clean, work, TITLE_CATALOG), f"{work}/star")
     return export_star_csv(star, f"{work}/csv")
 
 

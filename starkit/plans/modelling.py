@@ -45,14 +45,18 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return model.calendar(clean_catalog(spark, folder), TITLE_CATALOG.date_column)
 
 
+def _dimension(spark: SparkSession, folder: str, column: str, key: str) -> DataFrame:
+    return model.dimension(model.numbered_labels(clean_catalog(spark, folder), [column]), column, key)
+
+
 def dim_type(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct clean types numbered in code-point order, null last."""
-    return model.dimension(clean_catalog(spark, folder), "type", "TypeKey")
+    return _dimension(spark, folder, "type", "TypeKey")
 
 
 def dim_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct repaired ratings numbered in code-point order, null last."""
-    return model.dimension(clean_catalog(spark, folder), "rating", "RatingKey")
+    return _dimension(spark, folder, "rating", "RatingKey")
 
 
 def fact_titles(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkit.operators.changes import late_changes
-from starkit.operators.scan import count_preceding, number_sorted
+from starkit.operators.model import dimension, numbered_labels
+from starkit.operators.scan import count_preceding
 
 
 def _rows(seed=7, n=600):
@@ -34,12 +35,13 @@ def test_count_preceding_matches_brute_force(spark, partitions):
     assert got == want
 
 
-def test_number_sorted_is_dense_and_ordered(spark):
-    values = [("b",), ("a",), (None,), ("B",), ("é",), ("aa",), ("Z",), ("z",)]
-    df = spark.createDataFrame(values, "v string")
-    got = [(r.k, r.v) for r in number_sorted(df, "v", "k").orderBy("k").collect()]
-    ordered = sorted([v for (v,) in values if v is not None]) + [None]
-    assert got == list(zip(range(1, len(values) + 1), ordered))
+def test_labels_are_numbered_densely_and_in_order(spark):
+    values = ["b", "a", None, "B", "é", "aa", "Z", "z"]
+    df = spark.createDataFrame([(v, "same") for v in values * 2], "v string, w string")
+    labels = numbered_labels(df, ["v", "w"])
+    ordered = sorted(v for v in values if v is not None) + [None]
+    assert sorted(dimension(labels, "v", "k").collect()) == list(zip(range(1, len(values) + 1), ordered))
+    assert dimension(labels, "w", "k").collect() == [(1, "same")]
 
 
 def test_late_changes_match_brute_force(spark):

@@ -111,20 +111,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 10, block_b
                         {"item_id": i, "first": a, "last": z, "start": places[a][0], "end": places[z][1]} for i, a, z in own
                     ])
                 yield pa.RecordBatch.from_pydict(
-                    {"doc_id": b.column(0), "n_words": pa.array(counts, pa.int64()), "passages": hit}, schema=arrow
+                    {"doc_id": b.column(0), "digest": b.column(2), "n_words": pa.array(counts, pa.int64()), "passages": hit}, schema=arrow
                 )
 
         arrow = pa.schema([
-            ("doc_id", to_arrow_type(docs.schema["doc_id"].dataType)), ("n_words", pa.int64()),
+            ("doc_id", to_arrow_type(docs.schema["doc_id"].dataType)), ("digest", pa.int64()), ("n_words", pa.int64()),
             ("passages", pa.list_(pa.struct([("item_id", to_arrow_type(benchmark.schema["item_id"].dataType)), *(
                 (k, pa.int64()) for k in ("first", "last", "start", "end")
             )]))),
         ])
-        rows = docs.select("doc_id", F.col("text").cast("binary"))
-        return rows.mapInArrow(run, f"doc_id {kinds['doc']}, n_words long, passages {hits}")
+        rows = docs.select("doc_id", F.col("text").cast("binary"), F.xxhash64("text").alias("digest"))
+        return rows.mapInArrow(run, f"doc_id {kinds['doc']}, digest long, n_words long, passages {hits}")
 
     if blocks == 1:
-        return scan(0)
-    # Rows of one document meet again by their id and their number of words.
+        return scan(0).drop("digest")
+    # The blocks' findings of a row meet by its id and text. Equal rows found the same: they are merged, then repeated.
     both = reduce(DataFrame.union, (stored(scan(k), "decontamination") for k in range(blocks)))
-    return both.groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("passages")).alias("passages"))
+    merged = both.groupBy("doc_id", "digest", "n_words").agg(
+        F.flatten(F.collect_set("passages")).alias("passages"), F.count(F.lit(1)).alias("found")
+    )
+    return merged.withColumn("_copy", F.explode(F.sequence(F.lit(1), (F.col("found") / blocks).cast("int")))).select(
+        "doc_id", "n_words", "passages"
+    )

@@ -42,3 +42,13 @@ def test_empty_tables(spark, corpus):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r.passages for r in contaminated(corpus(["some words"]), none).collect()] == [[]]
     assert contaminated(corpus([]), none).count() == 0
+
+
+def test_repeated_rows_each_keep_a_row(spark, corpus):
+    items = spark.createDataFrame([(k, f"question number {w}") for k, w in enumerate(("one", "two", "three"))], "item_id long, text string")
+    docs = corpus([(1, "question number two"), (1, "question number two"), (1, "another question altogether"), (None, None), (None, None)])
+    for block_bytes in (1 << 20, 20):
+        found = contaminated(docs, items, 10, block_bytes).collect()
+        assert sorted((r.doc_id or 0, r.n_words, [p["item_id"] for p in r.passages]) for r in found) == [
+            (0, 0, []), (0, 0, []), (1, 3, []), (1, 3, [1]), (1, 3, [1]),
+        ]

@@ -118,3 +118,30 @@ def late_changes(updates: DataFrame) -> DataFrame:
         .filter(F.col("newer") > 0)
     )
     return v.join(newer, "change_id").select("change_id", "show_id", "changed_at", "ingested_at", "newer")
+
+
+def counted_changes(updates: DataFrame) -> DataFrame:
+    """The valid changes that end or begin a version: of those of a title at one moment, the greatest change_id."""
+    same_moment = valid_changes(updates).groupBy("show_id", "changed_at")
+    return same_moment.agg(F.max(F.struct("change_id", "op_key", *IMAGE_COLUMNS)).alias("_c")).select(
+        "show_id", "changed_at", "_c.*"
+    )
+
+
+def title_versions(raw: DataFrame, counted: DataFrame) -> DataFrame:
+    """Every version of every title with the span in which it was current: ``valid_from, valid_to``.
+
+    Titles of the raw catalog are current from the start (``valid_from`` null), upserts from their
+    changed_at; both end at the title's next change, or never (``valid_to`` null). ``counted`` comes from
+    :func:`counted_changes`. Changes are numbered per title by a distributed count and meet their successor by
+    number, so a title with very many changes is spread over many tasks.
+    """
+    moments = counted.select("show_id", "changed_at", F.lit(True).alias("_one"))
+    numbered = count_preceding(moments, ["show_id"], ["changed_at"], "_one", "_number").drop("_one")
+    following = numbered.select("show_id", (F.col("_number") - 1).alias("_number"), F.col("changed_at").alias("valid_to"))
+    spans = numbered.join(following, ["show_id", "_number"], "left").drop("_number")
+    upserts = counted.filter(F.col("op_key") == "upsert").join(spans, ["show_id", "changed_at"])
+    first = numbered.filter("_number = 0").select("show_id", F.col("changed_at").alias("valid_to"))
+    exported = raw.join(first, "show_id", "left").withColumn("valid_from", F.lit(None).cast("timestamp"))
+    columns = [*RAW_TITLE_COLUMNS, "valid_from", "valid_to"]
+    return exported.select(columns).unionByName(upserts.withColumn("valid_from", F.col("changed_at")).select(columns))

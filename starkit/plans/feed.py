@@ -72,15 +72,21 @@ def updated_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reconciliation_summary(star)
 
 
+def title_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every title, so that the catalog of any past moment can be read from one table."""
+    counted = materialize(changes.counted_changes(_updates(spark, folder)), run_folder(spark, "title_history"))
+    return changes.title_versions(raw_titles(spark, folder), counted)
+
+
 # Reference SQL for the queries above, over the source tables registered as views.
-_OP = f"lower({strip_sql('op')})"
+OP_SQL = f"lower({strip_sql('op')})"
 
 REJECTED_UPDATES_SQL = f"""
 SELECT DISTINCT change_id, show_id, op,
        CASE WHEN op IS NULL OR {strip_sql('op')} = '' THEN 'missing op' ELSE 'unknown op' END AS reason
-FROM title_updates WHERE {_OP} IS NULL OR {_OP} NOT IN ('upsert', 'delete')"""
+FROM title_updates WHERE {OP_SQL} IS NULL OR {OP_SQL} NOT IN ('upsert', 'delete')"""
 
-_VALID = f"valid AS (SELECT DISTINCT * FROM title_updates WHERE {_OP} IN ('upsert', 'delete'))"
+_VALID = f"valid AS (SELECT DISTINCT * FROM title_updates WHERE {OP_SQL} IN ('upsert', 'delete'))"
 
 LATE_UPDATES_SQL = f"""
 WITH {_VALID}
@@ -92,7 +98,7 @@ GROUP BY c.change_id, c.show_id, c.changed_at, c.ingested_at"""
 
 _WINNERS = f"""{_VALID},
 winners AS (
-  SELECT *, {_OP} AS op_key FROM valid
+  SELECT *, {OP_SQL} AS op_key FROM valid
   QUALIFY row_number() OVER (PARTITION BY show_id ORDER BY changed_at DESC, change_id DESC) = 1
 )"""
 
@@ -124,3 +130,17 @@ SELECT metric, CAST(value AS BIGINT) AS value FROM (
 ) UNPIVOT (value FOR metric IN (inserted, updated, deleted, missing_deletes, unchanged))"""
 
 UPDATED_RECONCILIATION_SQL = f"WITH {CURRENT_CATALOG_CTE},\n{star_sql('current_catalog')}\n{RECONCILIATION_SELECT}"
+
+_IMAGE = 'type, title, director, "cast", country, date_added, release_year, rating, duration, listed_in, description'
+
+TITLE_HISTORY_SQL = f"""
+WITH {_VALID},
+counted AS (
+  SELECT *, {OP_SQL} AS op_key FROM valid
+  QUALIFY row_number() OVER (PARTITION BY show_id, changed_at ORDER BY change_id DESC) = 1
+),
+spans AS (SELECT *, lead(changed_at) OVER (PARTITION BY show_id ORDER BY changed_at) AS valid_to FROM counted)
+SELECT show_id, {_IMAGE}, NULL AS valid_from, valid_to
+FROM raw_titles LEFT JOIN (SELECT show_id, min(changed_at) AS valid_to FROM counted GROUP BY show_id) USING (show_id)
+UNION ALL
+SELECT show_id, {_IMAGE}, changed_at, valid_to FROM spans WHERE op_key = 'upsert'"""

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkit.catalog import TITLE_CATALOG
-from starkit.operators import model
+from starkit.operators import members, model
 from starkit.operators.reports import table_sizes
 from starkit.plans.inputs import catalog_star, clean_catalog, written_star
 from starkit.plans.reference_sql import with_star
+from starkit.session import run_folder
 
 
 def _bridge(spark: SparkSession, folder: str, member: str) -> DataFrame:
@@ -70,6 +71,12 @@ def star_build(spark: SparkSession, folder: str) -> DataFrame:
     return table_sizes(star.tables())
 
 
+def member_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Genres, countries, directors and actors, each name once ignoring case, with a key and its number of titles."""
+    return members.member_dimensions(
+        catalog_star(spark, folder, "member_dimensions"), run_folder(spark, "member_dimensions")
+    )
+
 
 # Reference SQL for the queries above, over the source tables registered as views.
 BRIDGE_GENRE_SQL = with_star("SELECT * FROM bridge_genre")
@@ -92,3 +99,11 @@ STAR_BUILD_SQL = with_star(
                   "bridge_genre", "bridge_country", "bridge_director", "bridge_actor")
     )
 )
+MEMBER_DIMENSIONS_SQL = with_star(
+    "SELECT dimension, CAST(row_number() OVER (PARTITION BY dimension ORDER BY lower(member)) AS INTEGER) AS MemberKey, "
+    "min(member) AS member, count(DISTINCT show_id) AS titles FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{m}' AS dimension, show_id, {m} AS member FROM bridge_{m}" for m in ("genre", "country", "director", "actor")
+    )
+    + ") WHERE member IS NOT NULL GROUP BY dimension, lower(member)"
+)

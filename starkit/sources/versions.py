@@ -11,23 +11,31 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMITS = "number long, version string"
 
 
-def _latest(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+def _commits(spark: SparkSession, folder: str) -> DataFrame:
     try:
-        commits = spark.read.schema(_COMMITS).parquet(f"{folder}/commits")
+        return spark.read.schema(_COMMITS).parquet(f"{folder}/commits")
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
-            return 0, None
+            return spark.createDataFrame([], _COMMITS)
         raise
-    last = commits.agg(F.max(F.struct("number", "version")).alias("last")).first().last
+
+
+def _latest(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    last = _commits(spark, folder).agg(F.max(F.struct("number", "version")).alias("last")).first().last
     return (last.number, last.version) if last else (0, None)
 
 
+def committed_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Where all committed versions lie, the oldest first, for stores whose versions add to each other."""
+    return [f"{folder}/versions/{r.version}" for r in _commits(spark, folder).orderBy("number").collect()]
+
+
 def new_version(folder: str) -> str:
     """A fresh place for the next version; nobody reads it before it is committed."""
     return f"{folder}/versions/{uuid.uuid4().hex}"

@@ -14,7 +14,8 @@ CASES = [
     ("modelling", "bridge_genre"), ("modelling", "bridge_country"), ("modelling", "bridge_director"),
     ("modelling", "bridge_actor"), ("modelling", "date_bounds"), ("modelling", "dim_date"),
     ("modelling", "dim_type"), ("modelling", "dim_rating"), ("modelling", "fact_titles"),
-    ("modelling", "star_build"),
+    ("modelling", "star_build"), ("modelling", "member_dimensions"),
+    ("release", "star_release"), ("refresh", "incremental_star_refresh"),
     ("reporting", "titles_by_year"), ("reporting", "top_genres"), ("reporting", "titles_by_rating"),
     ("reporting", "titles_by_type"), ("reporting", "reconciliation_summary"), ("reporting", "kpi_cards"),
     ("reporting", "additions_trend"), ("reporting", "additions_by_month"), ("reporting", "additions_by_weekday"),
@@ -33,7 +34,7 @@ def test_matches_reference_sql(spark, tables, module, name):
     assert_same_rows(query(spark, tables), sql, tables)
 
 
-FEED_CASES = ["rejected_updates", "late_updates", "catalog_upsert", "upsert_summary", "updated_reconciliation"]
+FEED_CASES = ["rejected_updates", "late_updates", "catalog_upsert", "upsert_summary", "updated_reconciliation", "title_history"]
 
 
 @pytest.mark.parametrize("name", FEED_CASES)

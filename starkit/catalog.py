@@ -59,7 +59,16 @@ LANDING_FILES_SCHEMA = T.StructType(
     ]
 )
 
+LANDING_TEXTS_SCHEMA = T.StructType(
+    [
+        T.StructField("load_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
 SOURCE_SCHEMAS = {
+    "landing_texts": LANDING_TEXTS_SCHEMA,
     "raw_titles": RAW_TITLES_SCHEMA,
     "title_updates": TITLE_UPDATES_SCHEMA,
     "filter_selections": FILTER_SELECTIONS_SCHEMA,

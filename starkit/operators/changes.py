@@ -17,6 +17,8 @@ from starkit.functions.text import fold, strip
 from starkit.operators.scan import count_preceding
 
 VALID_OPS = ("upsert", "delete")
+# How many changes of one title may meet in one task.
+JOINED_TOGETHER = 100_000
 
 
 def op_key(c: str = "op") -> F.Column:
@@ -88,17 +90,18 @@ def late_changes(updates: DataFrame) -> DataFrame:
     half that arrived earlier. Every newer change lies in the newer half of exactly one
     block containing c, so the per-level counts add up to ``newer``. A block is one
     segment of a distributed ordered count, so even a title with a third of all changes
-    is spread over many tasks; each change takes part in about log2(n) blocks.
+    is spread over many tasks; each change takes part in about log2(n) blocks. Changes meet their
+    title's count in runs of ``JOINED_TOGETHER``, so no task gets all changes of one title there either.
     """
     v = distinct_changes(valid_changes(updates).select("change_id", "show_id", "changed_at", "ingested_at"))
     v = v.withColumn("_one", F.lit(True))
     ranked = count_preceding(v, ["show_id"], ["changed_at", "change_id"], "_one", "_rank")
-    sizes = v.groupBy("show_id").agg(F.count(F.lit(1)).alias("_n"))
-    with_n = ranked.join(sizes, "show_id")
-    levels = F.when(F.col("_n") > 1, F.floor(F.log2(F.col("_n") - 1)).cast("int") + 1).otherwise(F.lit(0))
-    exploded = with_n.filter(F.col("_n") > 1).withColumn(
-        "_level", F.explode(F.sequence(F.lit(0), levels - 1))
+    sizes = v.groupBy("show_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").withColumn(
+        "_run", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / JOINED_TOGETHER)))
     )
+    with_n = ranked.withColumn("_run", F.floor(F.col("_rank") / JOINED_TOGETHER)).join(sizes, ["show_id", "_run"]).drop("_run")
+    top_level = F.floor(F.log2(F.col("_n") - 1)).cast("int")
+    exploded = with_n.withColumn("_level", F.explode(F.sequence(F.lit(0), top_level)))
     placed = exploded.withColumns(
         {
             "_block": F.expr("shiftright(_rank, _level + 1)"),

@@ -66,15 +66,17 @@ def distinct_values(df: DataFrame, columns: list[str] | None = None) -> DataFram
 def repeated_keys(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Keys found on two or more rows: their row count and number of distinct versions.
 
-    Two rows are one version when all ``columns`` are equal, null equal to null. Rows
+    Two rows are one version when all ``columns`` are equal, null equal to null. Repeated keys
+    are found from the key column alone; only their rows are then compared. Those
     are first counted per distinct version, so a key repeated on many rows is
     pre-aggregated before the per-key count.
     """
-    versions = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    again = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    rows = df.join(again, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    versions = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy(key)
         .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions"))
-        .filter(F.col("rows") > 1)
     )
 
 

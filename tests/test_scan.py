@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starkit.operators.changes import late_changes
+from starkit.operators import changes
 from starkit.operators.model import dimension, numbered_labels
 from starkit.operators.scan import count_preceding
 
@@ -44,7 +44,9 @@ def test_labels_are_numbered_densely_and_in_order(spark):
     assert dimension(labels, "w", "k").collect() == [(1, "same")]
 
 
-def test_late_changes_match_brute_force(spark):
+@pytest.mark.parametrize("joined_together", [100_000, 16])
+def test_late_changes_match_brute_force(spark, monkeypatch, joined_together):
+    monkeypatch.setattr(changes, "JOINED_TOGETHER", joined_together)
     rnd = random.Random(3)
     rows = []
     for cid in range(400):
@@ -57,7 +59,7 @@ def test_late_changes_match_brute_force(spark):
         F.timestamp_seconds(F.col("c") * 3600).alias("changed_at"),
         F.timestamp_seconds(F.col("a") * 3600).alias("ingested_at"),
     )
-    got = {r.change_id: r.newer for r in late_changes(df).collect()}
+    got = {r.change_id: r.newer for r in changes.late_changes(df).collect()}
     distinct = {r[0]: r for r in rows}.values()
     want = {}
     for cid, show, _, c, a in distinct:

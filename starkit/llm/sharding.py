@@ -90,6 +90,6 @@ def histogram_sorted(
     return (
         keyed.withColumn("cell", _cell_of(np.array(bounds, dtype=np.int64))("key"))
         .withColumn("place", F.row_number().over(in_cell))
-        .join(F.broadcast(table), "cell")  # one row per counted range: its size follows the shards, not the rows
+        .join(F.broadcast(table), "cell")  # one row per counted range, each about task_bytes of text
         .select("doc_id", "text", "size", "shard", (F.col("before") + F.col("place") - 1).alias("slot"))
     )

@@ -7,16 +7,14 @@ idempotent and order-free, so late arrivals, redelivered change_ids and replayed
 batches cannot change the outcome, and the result does not depend on how the feed is
 cut into batches.
 
-The catalog, the winners and any summary kept alongside are split into hash buckets of
-show_id. A batch rewrites only the buckets its changes touch, as a new version of each
-of them, so the work per batch follows the batch and not the catalog. A commit table
-records which buckets each finished batch rewrote; the current catalog is the latest
-committed version of every bucket, and the starting catalog for buckets never touched.
+The catalog is merged when it is read. A batch writes only the winners among its own
+changes and, for each figure kept alongside, by how much they move it; however many
+titles the catalog has, unchanged ones are never written again. Now and then the
+batches so far are folded into one, so that a reader never merges many.
 
 Progress lives in the streaming checkpoint: a restart with the same checkpoint and
 state folder resumes after the last committed batch. A batch that failed half-way is
-replayed under its own id, reads only versions committed before it and rewrites exactly
-its own versions.
+replayed and writes its own folder anew; one that was already committed is passed over.
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,16 +32,14 @@ from starkit.functions.text import fold
 from starkit.operators import changes
 from starkit.operators.clean import clean_titles
 from starkit.operators.model import bridge
-from starkit.sources.tables import read_parquet
+from starkit.sources.tables import materialize, read_parquet, write_parquet
 
 WINNER_SCHEMA = (
     "show_id string, changed_at timestamp, change_id bigint, op_key string, "
     + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TITLE_UPDATES_SCHEMA.fields if f.name in IMAGE_COLUMNS)
 )
 
-DEFAULT_BUCKETS = 64
-
-RAW_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_TITLES_SCHEMA.fields)
+COMMIT_SCHEMA = "batch_id long, folder string, folded boolean"
 
 
 def read_change_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -53,168 +50,162 @@ def read_change_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
-def merge_winners(previous: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Winners after a batch: the greater (changed_at, change_id) per title of old and new."""
-    both = new if previous is None else previous.unionByName(new)
-    best = both.groupBy("show_id").agg(F.max(F.struct("changed_at", "change_id", "op_key", *IMAGE_COLUMNS)).alias("_w"))
+def merge_winners(won: DataFrame) -> DataFrame:
+    """The winners of several batches: the greatest (changed_at, change_id) per title."""
+    best = won.groupBy("show_id").agg(F.max(F.struct("changed_at", "change_id", "op_key", *IMAGE_COLUMNS)).alias("_w"))
     return best.select("show_id", "_w.*")
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A figure kept current per bucket: ``partial`` maps one bucket's catalog rows to rows
-    carrying a ``bucket`` column, ``combine`` turns the partials of all buckets into the figure."""
+    """A figure kept current while changes stream in.
+
+    ``count`` maps catalog rows to counts ``n`` under some keys, as ``schema`` says; counts of different titles must add up.
+    ``combine`` turns the counts of the whole catalog, one row per key and none of zero, into the figure.
+    """
 
-    partial: Callable[[DataFrame], DataFrame]
+    schema: str
+    count: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
 
-def _card_parts(catalog: DataFrame) -> DataFrame:
-    """Per bucket: title, movie and series counts, and the case-blind director names with rows."""
-    clean = clean_titles(catalog.drop("bucket"), TITLE_CATALOG).withColumn("bucket", F.col("_bucket"))
-    counts = clean.groupBy("bucket").agg(
+def _add_up(counts: DataFrame) -> DataFrame:
+    keys = [c for c in counts.columns if c != "n"]
+    return counts.groupBy(*keys).agg(F.sum("n").alias("n")).filter("n <> 0")
+
+
+def _card_counts(catalog: DataFrame) -> DataFrame:
+    """Title, movie and series counts, and the rows of each case-blind director name."""
+    clean = clean_titles(catalog, TITLE_CATALOG)
+    counts = clean.agg(
         F.count(F.lit(1)).alias("titles"),
         F.count_if(F.col("type") == "Movie").alias("movies"),
         F.count_if(F.col("type") == "TV Show").alias("tv_shows"),
-    ).unpivot(["bucket"], ["titles", "movies", "tv_shows"], "kind", "n").withColumn("name", F.lit(None).cast("string"))
-    names = (
-        bridge(clean, "_bucket", TITLE_CATALOG.bridge("Director"))
-        .select(F.col("_bucket").alias("bucket"), fold("Director").alias("name"))
-        .groupBy("bucket", "name")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("kind", F.lit("director"))
+    ).unpivot([], ["titles", "movies", "tv_shows"], "kind", "n")
+    names = bridge(clean, "show_id", TITLE_CATALOG.bridge("Director")).groupBy(fold("Director").alias("name")).count()
+    return counts.select("kind", F.lit(None).cast("string").alias("name"), "n").unionByName(
+        names.select(F.lit("director").alias("kind"), "name", F.col("count").alias("n"))
     )
-    return counts.select("bucket", "kind", "name", "n").unionByName(names.select("bucket", "kind", "name", "n"))
 
 
-def _cards(parts: DataFrame) -> DataFrame:
-    return parts.agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "titles", F.col("n"))), F.lit(0)).cast("bigint").alias("titles"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "movies", F.col("n"))), F.lit(0)).cast("bigint").alias("movies"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "tv_shows", F.col("n"))), F.lit(0)).cast("bigint").alias("tv_shows"),
-        F.count_distinct(F.when(F.col("kind") == "director", F.col("name"))).alias("directors"),
-    )
+def _cards(counts: DataFrame) -> DataFrame:
+    def total(kind: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("bigint").alias(kind)
+
+    return counts.agg(total("titles"), total("movies"), total("tv_shows"), F.count_if(F.col("kind") == "director").alias("directors"))
 
 
-# The dashboard's headline cards, kept per bucket: counts add up across buckets and the
-# director names of all buckets are counted once.
-KPI_CARDS = Summary(partial=_card_parts, combine=_cards)
+# The dashboard's headline cards.
+KPI_CARDS = Summary("kind string, name string, n long", _card_counts, _cards)
 
 
 class CatalogStream:
-    """Keeps the current catalog of ``base`` (the starting catalog) under ``state``."""
+    """Keeps the current catalog of ``base`` (the starting catalog) under ``state``.
 
-    def __init__(self, base: DataFrame, state: str, summaries: dict[str, Summary] | None = None, buckets: int = DEFAULT_BUCKETS):
+    ``state/start`` holds the starting catalog and its counts, ``state/batches/<id>`` what each batch
+    changed, ``state/folded/<id>`` all changes up to a batch, and ``state/commits`` which of these are complete.
+    After ``fold_every`` batches they are folded into one. Folded batches stay on disk until
+    whoever runs the stream removes them.
+    """
+
+    def __init__(self, base: DataFrame, state: str, summaries: dict[str, Summary] | None = None, fold_every: int = 20):
         self.spark = base.sparkSession
         self.state = state.rstrip("/")
-        self.buckets = buckets
         self.summaries = summaries or {}
+        self.fold_every = fold_every
         self.base = base.select(*RAW_TITLE_COLUMNS)
 
-    def bucket_of(self, c: str = "show_id") -> F.Column:
-        return F.pmod(F.xxhash64(F.col(c)), F.lit(self.buckets)).cast("int")
-
-    # Storage layout: <state>/<table>/batch=<id>/bucket=<k> for every version a batch wrote,
-    # and <state>/<table>/batch=base/... for the starting catalog and its summaries.
-    def _write(self, df: DataFrame, table: str, version: str) -> None:
-        df.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.state}/{table}/batch={version}")
-
-    def _read(self, table: str, schema: str, latest: dict[int, str]) -> DataFrame:
-        """Rows of each bucket at its given version; a version is read once for all its buckets."""
-        by_version: dict[str, list[int]] = {}
-        for k, v in latest.items():
-            by_version.setdefault(v, []).append(k)
-        frames = [
-            self.spark.read.schema(f"{schema}, bucket int").parquet(f"{self.state}/{table}/batch={v}")
-            .filter(F.col("bucket").isin(ks))
-            for v, ks in sorted(by_version.items())
-        ]
-        if not frames:
-            return self.spark.createDataFrame([], f"{schema}, bucket int")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
     def _has(self, path: str) -> bool:
         try:
-            self.spark.read.schema("x int").parquet(path).limit(0).collect()
+            self.spark.read.schema("x int").parquet(path)
             return True
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return False
             raise
 
-    def _ensure_base(self) -> None:
-        """Split the starting catalog into buckets once, with each summary's partials."""
+    def _start(self) -> DataFrame:
+        return read_parquet(self.spark, f"{self.state}/start/catalog", RAW_TITLES_SCHEMA)
+
+    def _ensure_start(self) -> None:
+        """Store the starting catalog once, with its counts."""
         if self._has(f"{self.state}/ready"):
             return
+        write_parquet(self.base, f"{self.state}/start/catalog")
         for name, summary in self.summaries.items():
-            rows = self.base.withColumn("_bucket", self.bucket_of())
-            self._write(summary.partial(rows), name, "base")
-        self._write(self.base.withColumn("bucket", self.bucket_of()), "catalog", "base")
-        # Marks the split as complete; a run stopped before this line redoes it.
-        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(f"{self.state}/ready")
-
-    def versions(self, before: int | None = None) -> dict[int, str]:
-        """For every bucket, the version holding its latest rows: a batch id, or 'base'."""
-        latest = {k: "base" for k in range(self.buckets)}
+            write_parquet(summary.count(self._start()), f"{self.state}/start/{name}")
+        # Marks the start as complete; a run stopped before this line redoes it.
+        write_parquet(self.spark.range(1), f"{self.state}/ready")
+
+    def _committed(self) -> tuple[int, list[str]]:
+        """The last committed batch (-1: none) and the folders that together hold all changes so far."""
         if not self._has(f"{self.state}/commits"):
-            return latest
-        commits = self.spark.read.schema("batch_id long, bucket int").parquet(f"{self.state}/commits")
-        if before is not None:
-            commits = commits.filter(F.col("batch_id") < before)
-        # One row per rewritten bucket: bounded by the bucket count.
-        for r in commits.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect():
-            latest[r.bucket] = str(r.v)
-        return latest
+            return -1, []
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.state}/commits")
+        folded = commits.agg(F.coalesce(F.max(F.when(F.col("folded"), F.col("batch_id"))), F.lit(-1))).first()[0]
+        later = (F.col("batch_id") > folded) | (F.col("folded") & (F.col("batch_id") == folded))
+        rows = commits.filter(later).collect()  # one row per batch since the last folding
+        return max(r.batch_id for r in rows), [r.folder for r in rows]
+
+    def _commit(self, batch_id: int, folder: str, folded: bool) -> None:
+        row = self.spark.createDataFrame([(batch_id, folder, folded)], COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.state}/commits")
+
+    def _read(self, table: str, schema: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.state}/{f}/{table}" for f in folders))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch; rewrites only the buckets it touches, then commits them."""
-        self._ensure_base()
-        version = str(batch_id)
-        self._write(changes.winners(batch).withColumn("bucket", self.bucket_of()), "incoming", version)
-        incoming = self.spark.read.schema(WINNER_SCHEMA + ", bucket int").parquet(
-            f"{self.state}/incoming/batch={version}"
-        )
-        # The touched buckets: at most one row per bucket.
-        touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
-        if not touched:
+        """Write what one micro-batch changes, then commit it."""
+        self._ensure_start()
+        last, folders = self._committed()
+        if batch_id <= last:
             return
-        before = self.versions(before=batch_id)
-        winner_versions = {k: before[k] for k in touched if before[k] != "base"}
-        old = self._read("winners", WINNER_SCHEMA, winner_versions).drop("bucket") if winner_versions else None
-        merged = merge_winners(old, incoming.drop("bucket")).withColumn("bucket", self.bucket_of())
-        self._write(merged, "winners", version)
-        won = self.spark.read.schema(WINNER_SCHEMA + ", bucket int").parquet(f"{self.state}/winners/batch={version}")
-
-        # A touched bucket is rebuilt from its starting rows and all of its winners so far.
-        start = self._read("catalog", RAW_DDL, {k: "base" for k in touched})
-        current = changes.apply_winners(start.drop("bucket"), won.drop("bucket")).withColumn("bucket", self.bucket_of())
-        self._write(current, "catalog", version)
-        rows = read_parquet(self.spark, f"{self.state}/catalog/batch={version}", RAW_TITLES_SCHEMA)
+        own = f"batches/{batch_id}"
+        new = materialize(changes.winners(batch), f"{self.state}/{own}/winners")
+        if self.summaries:
+            self._count_changes(new, folders, own)
+        self._commit(batch_id, own, False)
+        if len(folders) >= self.fold_every:
+            self._fold(batch_id, [*folders, own])
+
+    def _count_changes(self, new: DataFrame, folders: list[str], own: str) -> None:
+        """Store how the kept counts move: what the batch's titles count now, less what they counted before."""
+        titles = new.select("show_id")
+        known = self._read("winners", WINNER_SCHEMA, folders).join(titles, "show_id", "left_semi")
+        known = materialize(merge_winners(known), f"{self.state}/{own}/known")
+        start = self._start().join(titles, "show_id", "left_semi")
+        before = materialize(changes.apply_winners(start, known), f"{self.state}/{own}/before")
+        # Each of these titles has a winner now, so none of its starting rows is left.
+        after = merge_winners(known.unionByName(new)).filter("op_key = 'upsert'").select(*RAW_TITLE_COLUMNS)
+        for name, summary in self.summaries.items():
+            gone = summary.count(before).withColumn("n", -F.col("n"))
+            write_parquet(_add_up(summary.count(after).unionByName(gone)), f"{self.state}/{own}/{name}")
+
+    def _fold(self, batch_id: int, folders: list[str]) -> None:
+        """Write the changes of several folders as one."""
+        into = f"folded/{batch_id}"
+        write_parquet(merge_winners(self._read("winners", WINNER_SCHEMA, folders)), f"{self.state}/{into}/winners")
         for name, summary in self.summaries.items():
-            self._write(summary.partial(rows.withColumn("_bucket", self.bucket_of())), name, version)
-        self.spark.createDataFrame([(batch_id, k) for k in touched], "batch_id long, bucket int").write.mode(
-            "append"
-        ).parquet(f"{self.state}/commits")
+            write_parquet(_add_up(self._read(name, summary.schema, folders)), f"{self.state}/{into}/{name}")
+        self._commit(batch_id, into, True)
 
     def start(self, updates: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Run the merge over a change stream; progress is kept in ``checkpoint``."""
-        self._ensure_base()
+        self._ensure_start()
         writer = updates.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     def current(self) -> DataFrame:
-        """The current catalog: every bucket at its latest committed version."""
-        self._ensure_base()
-        return self._read("catalog", RAW_DDL, self.versions()).drop("bucket")
+        """The current catalog: the starting one with all committed changes applied."""
+        self._ensure_start()
+        won = self._read("winners", WINNER_SCHEMA, self._committed()[1])
+        return changes.apply_winners(self._start(), merge_winners(won))
 
     def summary(self, name: str) -> DataFrame:
-        """A kept figure over the current catalog, combined from every bucket's latest partial."""
-        self._ensure_base()
-        s = self.summaries[name]
-        probe = self.spark.read.parquet(f"{self.state}/{name}/batch=base")
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in probe.schema.fields if f.name != "bucket")
-        return s.combine(self._read(name, schema, self.versions()).drop("bucket"))
+        """A kept figure over the current catalog."""
+        self._ensure_start()
+        kept = self.summaries[name]
+        return kept.combine(_add_up(self._read(name, kept.schema, ["start", *self._committed()[1]])))

@@ -61,13 +61,13 @@ def test_stream_equals_batch_merge(spark, inputs, cuts, restart_after):
     base, updates = inputs
     work = tempfile.mkdtemp(prefix="stream-", dir=os.environ.get("TMPDIR", "/tmp"))
     landing, checkpoint = f"{work}/landing", f"{work}/checkpoint"
-    stream = CatalogStream(base, f"{work}/state", {"kpi_cards": KPI_CARDS}, buckets=4)
+    stream = CatalogStream(base, f"{work}/state", {"kpi_cards": KPI_CARDS}, fold_every=2)
     first = cuts if restart_after is None else cuts[:restart_after]
     _deliver(spark, CHANGES, landing, first)
     stream.start(read_change_stream(spark, landing, files_per_batch=1), checkpoint).awaitTermination()
     if restart_after is not None:
         _deliver(spark, CHANGES, landing, cuts[restart_after:])
-        restarted = CatalogStream(base, f"{work}/state", {"kpi_cards": KPI_CARDS}, buckets=4)
+        restarted = CatalogStream(base, f"{work}/state", {"kpi_cards": KPI_CARDS}, fold_every=2)
         restarted.start(read_change_stream(spark, landing, files_per_batch=1), checkpoint).awaitTermination()
         stream = restarted
     expected = changes.apply_winners(base, changes.winners(updates))
@@ -76,3 +76,16 @@ def test_stream_equals_batch_merge(spark, inputs, cuts, restart_after):
     assert tuple(stream.summary("kpi_cards").first()) == tuple(cards)
     directors = {r.director for r in stream.current().collect()}
     assert "Old Name" not in directors and "Di Wu" in directors
+
+
+def test_a_batch_writes_only_changed_titles_and_is_counted_once(spark, inputs):
+    base, updates = inputs
+    stream = CatalogStream(base, tempfile.mkdtemp(prefix="stream-", dir=os.environ.get("TMPDIR", "/tmp")) + "/state", {"kpi_cards": KPI_CARDS})
+    change = updates.filter("change_id = 6")
+    stream.process(change, 0)
+    stream.process(change, 0)  # replayed after its commit
+    stream.process(change, 1)  # delivered again
+    for batch in (0, 1):
+        assert [r.show_id for r in spark.read.parquet(f"{stream.state}/batches/{batch}/winners").collect()] == ["s4"]
+    # s1 twice, s3 and s4 are films, s2 is a series; Ann Lee in two spellings and Cy Diaz direct them.
+    assert tuple(stream.summary("kpi_cards").first()) == (5, 4, 1, 2)

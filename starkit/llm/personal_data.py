@@ -20,7 +20,7 @@ IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Wide patterns for the same data written otherwise.
-NUMBER = re.compile(r"\+?[0-9](?:[ ().-]{0,2}[0-9]){6,}+")
+NUMBER = re.compile(r"(?:\+|\((?=[0-9]{1,4}\)))?[0-9](?:[ ().-]{0,2}[0-9]){6,}+")
 QUAD = re.compile(r"[0-9](?<![0-9]{2})[0-9]{0,2}+(?: ?(?:\.|\[\.\]|\(\.\)) ?[0-9]{1,3}+){3}")
 MASKED_AT = re.compile(r"[@\[({](?:(?<=@)|[Aa][Tt][\])}])")
 MASKED_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:(?:\.| ?[\[({]dot[\])}] ?)[A-Za-z0-9-]++)+", re.IGNORECASE)
@@ -31,6 +31,9 @@ HINTS = (
     re.compile(r"card|karte|carte|tarjeta|visa", re.IGNORECASE),
     re.compile(r"phone|tel|call|fax|mobil", re.IGNORECASE),
 )
+# Dates and amounts, which are written much like phone numbers.
+DATE = re.compile(r"(?:19|20)[0-9]{2}[-./][01]?[0-9][-./][0-3]?[0-9]|[0-3]?[0-9][-./][0-3]?[0-9][-./](?:19|20)[0-9]{2}(?![0-9])")
+AMOUNT = re.compile(r"[0-9]{1,3}(?:[. ][0-9]{3})+")
 Span = tuple[int, int, int]
 
 
@@ -82,14 +85,88 @@ def proposals(text: str) -> Iterator[Span]:
             yield 2, *m.span()
 
 
+def refuted(text: str, span: Span) -> bool:
+    """Whether a check shows that a proposal is something else.
+
+    Numbers must not be part of a longer word. Phone numbers need 8 to 15 digits and, where no word announces them,
+    three groups with signs between them.
+    """
+    kind, start, end = span
+    own, before = text[start:end], text[max(0, start - 24) : start]
+    if kind == 0:
+        return not re.search(r"[A-Za-z]{2}$", own)
+    groups = re.findall(r"[0-9]+", own)
+    digits = "".join(groups)
+    if before[-1:].isalnum() or text[end : end + 1].isalnum():
+        return True
+    if kind == 1:
+        return any(int(g) > 255 for g in groups)
+    if kind == 2:
+        return len(digits) < 13 or not luhn(digits)
+    plain = len(groups) < 3 or max(map(len, groups)) < 2 or not re.search(r"[().-]", own)
+    return (
+        not 8 <= len(digits) <= 15 or before[-1:] in tuple("$€£#=") or bool(DATE.match(own) or AMOUNT.fullmatch(own))
+        or plain and not HINTS[3].search(before)
+    )
+
+
+def rewritten(kind: int, own: str) -> Iterator[tuple[str, str, bool]]:
+    """A confirmed span in other forms: text before it, the form, and whether it still is personal data."""
+    digits = "".join(c for c in own if c.isdigit())
+    if kind == 0:
+        local, domain = own.split("@")
+        yield "", f"{local} [at] {domain}", True
+        yield "", f"{local}(at){domain}", True
+        yield "", f"{local} [at] {domain.replace('.', ' [dot] ')}", True
+        yield "", f"{local}@{domain.replace('.', '[dot]')}", True
+    elif kind == 1:
+        for dot in ("[.]", "(.)", " . "):
+            yield "", own.replace(".", dot), True
+            yield "", dot.join(["999", *own.split(".")[1:]]), False
+    elif kind == 2:
+        for n in (13, 14, 15, 16):
+            by_check = {luhn(number): number for number in (digits[: n - 1] + c for c in "0123456789")}
+            for right, number in by_check.items():
+                yield "", number, right
+                yield "", f"{number[:4]}.{number[4:8]}.{number[8:12]}.{number[12:]}", right
+                yield "", f"{number[:4]} {number[4:10]} {number[10:]}", right
+    else:
+        last = digits[-10:].rjust(10, "2")
+        area, mid, end = last[:3], last[3:6], last[6:]
+        yield "", own.lstrip("+"), True
+        for form in (f"({area}) {mid}-{end}", f"{area}-{mid}-{end}", f"{area}.{mid}.{end}"):
+            yield "", form, True
+            yield "", f"{form}-{last}", False
+        yield "phone ", last, True
+        yield "phone ", f"{area} {mid} {end}", True
+        yield "", last, False
+
+
+def lessons(text: str, span: Span, known: set[Span]) -> Iterator[tuple[list[float], bool]]:
+    """Features with labels that a proposal gives to learn from.
+
+    Confirmed spans count, also in other forms, and proposals that a check refutes. Any other
+    proposal may be personal data or not, so it teaches nothing.
+    """
+    kind, start, end = span
+    if span in known:
+        yield features(text, span), True
+        before, after = text[max(0, start - 24) : start], text[end : end + 1]
+        for lead, form, right in rewritten(kind, text[start:end]):
+            at = len(before) + len(lead)
+            yield features(before + lead + form + after, (kind, at, at + len(form))), right
+    elif refuted(text, span):
+        yield features(text, span), False
+
+
 def features(text: str, span: Span) -> list[float]:
     """Format and context of a proposal.
 
     A leading plus is not among them, so that the trees judge a phone number written without it
-    by the rest of its format.
+    by the rest of its format. Addresses of mail have no format of numbers: only their context counts.
     """
     kind, start, end = span
-    own, before, after = text[start:end].lstrip("+"), text[max(0, start - 24) : start], text[end : end + 1]
+    own, before, after = text[start:end].lstrip("+") if kind else "", text[max(0, start - 24) : start], text[end : end + 1]
     digits = "".join(c for c in own if c.isdigit())
     groups = re.split(r"[^0-9]+", own.strip("()"))
     return [
@@ -104,7 +181,8 @@ def features(text: str, span: Span) -> list[float]:
 def _scan(docs: DataFrame, learn: bool) -> DataFrame:
     """Per document its exact spans, and the proposals with their features.
 
-    To learn, all proposals count, with whether they are exact; else only those that overlap no exact span.
+    To learn, these are the lessons of all proposals, with their labels; else the proposals that overlap no exact span
+    and that no check refutes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +197,11 @@ def _scan(docs: DataFrame, learn: bool) -> DataFrame:
                     while k < len(taken) and taken[k][0] < p[2]:
                         top = max(top, taken[k][1])
                         k += 1
-                    if learn or top <= p[1]:
-                        rows.append({"kind": p[0], "start": p[1], "end": p[2], "exact": p in known, "features": features(text, p)})
+                    place = {"kind": p[0], "start": p[1], "end": p[2]}
+                    if learn:
+                        rows += [{**place, "personal": right, "features": x} for x, right in lessons(text, p, known)]
+                    elif top <= p[1] and not refuted(text, p):
+                        rows.append({**place, "personal": None, "features": features(text, p)})
                 exact.append([{"kind": a, "start": s, "end": e} for a, s, e in sure])
                 proposed.append(rows)
             yield pa.RecordBatch.from_arrays(
@@ -129,12 +210,12 @@ def _scan(docs: DataFrame, learn: bool) -> DataFrame:
 
     span = [("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]
     spans = pa.list_(pa.struct(span))
-    wide = pa.list_(pa.struct([*span, ("exact", pa.bool_()), ("features", pa.list_(pa.float64()))]))
+    wide = pa.list_(pa.struct([*span, ("personal", pa.bool_()), ("features", pa.list_(pa.float64()))]))
     kind = docs.schema["doc_id"].dataType.simpleString()
     place = "kind:int,start:long,end:long"
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, exact array<struct<{place}>>, "
-             f"proposed array<struct<{place},exact:boolean,features:array<double>>>"
+             f"proposed array<struct<{place},personal:boolean,features:array<double>>>"
     )
 
 
@@ -143,8 +224,8 @@ def found(docs: DataFrame, certainty: float = 0.9, max_rows: int = 20_000) -> Da
 
     Kinds number ``KINDS``; positions are code points, end exclusive, by kind and start. ``exact``
     are the matches of the exact patterns. Wide generators then propose further spans, and
-    boosted trees, taught on about ``max_rows`` documents at the most which proposals the exact patterns confirm,
-    give each a calibrated probability. Those of ``certainty`` or more are ``added``, the likeliest of
+    boosted trees give each that no check refutes a calibrated probability. They are taught on about ``max_rows``
+    documents at the most: by exact matches, also rewritten in other forms, against proposals that fail a check. Those of ``certainty`` or more are ``added``, the likeliest of
     each group of overlapping ones. Added spans overlap no exact span.
 
     A null text counts as empty and has no spans. Rows repeated under one doc_id each get a row.
@@ -153,7 +234,7 @@ def found(docs: DataFrame, certainty: float = 0.9, max_rows: int = 20_000) -> Da
         F.explode("proposed").alias("p"), F.pmod(F.xxhash64("doc_id"), F.lit(4)).alias("fold")
     )
     model = fit_calibrated(taught.select(
-        "p.features", F.col("p.exact").cast("double").alias("label"), (F.col("fold") == 3).alias("calibrate")
+        "p.features", F.col("p.personal").cast("double").alias("label"), (F.col("fold") == 3).alias("calibrate")
     ))
     scanned = stored(_scan(docs, learn=False).withColumn("row", F.monotonically_increasing_id()), "personal-data")
     asked = scanned.select("row", F.explode("proposed").alias("p")).select("row", "p.kind", "p.start", "p.end", "p.features")

@@ -71,6 +71,27 @@ def test_numbers_written_otherwise_are_added(corpus, text):
     assert [texts[600][s["start"] : s["end"]] for s in rows[600].added] == ["1 (321) 555-1234"]
 
 
+def test_forms_that_are_common_in_the_corpus_are_added(corpus, text):
+    # Addresses and numbers made up for the test; every tenth document holds the usual forms, the others another one.
+    def card(k):
+        return next(n for c in range(10) if personal_data.luhn(n := f"37{10**11 + 7919 * k}"[:14] + str(c)))
+
+    forms = [
+        lambda k: f"({200 + k}) 555-{1000 + k}", lambda k: f"{200 + k}-555-{1000 + k}", lambda k: f"ann{k} [at] mail{k} [dot] com",
+        lambda k: f"10[.]{k % 250}[.]3[.]{k % 200}", card,
+    ]
+    clean = [lambda k: f"2019-05-{10 + k % 20} 10", lambda k: f"a{10**9 + k}f", lambda k: f"{1900 + k % 99} {1901 + k % 99} {1902 + k % 99}"]
+    texts, wanted = [], []
+    for k in range(600):
+        usual = f"a{k}@mail.com , 10.1.2.{k % 250} , 4111 1111 1111 1111 , +1 ({200 + k}) 555-{1000 + k}"
+        form = "" if k % 10 == 0 else forms[k % 5](k)
+        texts.append(f"{text(k, 9)} {form or usual} {text(k + 1, 9)} {clean[k % 3](k)} {text(k + 2, 5)}")
+        wanted.append([form] if form else [])
+    rows = sorted(personal_data.found(corpus(texts)).collect())
+    added = [[texts[r.doc_id][s["start"] : s["end"]] for s in r.added] for r in rows]
+    assert [(a, w) for a, w in zip(added, wanted) if a != w] == []
+
+
 RULES = [("allow", "com/"), ("block", "bad.com/x/"), ("allow", "www.bad.com/x/"), ("block", "net/casino/")]
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.llm import (
-    decontamination, exact_dedup, language, packing, personal_data, repeated_text, sharding, simhash, toxicity, url_rules,
+    decontamination, exact_dedup, language, packing, personal_data, repeated_text, resampling, sharding, simhash, toxicity,
+    url_rules, whitening,
 )
 from starkit.llm.corpus import read_table, remainder
 
@@ -105,3 +106,19 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def group_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents with equal texts; the largest doc_id of a group stays."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"), keep="largest")
+
+
+def draw_benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of all documents that reads most like the benchmark, by importance weights."""
+    found = resampling.resampled(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings: one row per vector and leading component."""
+    found, model = whitening.whitened(read_table(spark, folder, "embeddings"))
+    explained = F.array(*(F.lit(float(e)) for e in model.explained)) if model else F.array().cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.llm import (
-    decontamination, exact_dedup, language, packing, personal_data, repeated_text, resampling, sharding, simhash, toxicity,
-    url_rules, whitening,
+    decontamination, exact_dedup, language, long_matches, packing, personal_data, repeated_text, resampling, sharding, simhash,
+    toxicity, url_rules, whitening,
 )
 from starkit.llm.corpus import read_table, remainder
 
@@ -122,3 +122,12 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, "at").alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"),
     )
+
+
+def remove_long_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every string of 200 bytes that stands anywhere else out of all documents."""
+    found = long_matches.without_long_matches(read_table(spark, folder, "documents"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

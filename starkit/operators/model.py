@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkit.catalog import STAR_SCHEMAS, STAR_TABLES, TITLE_CATALOG, BridgeSpec, CatalogSpec
@@ -21,14 +21,23 @@ from starkit.operators.joins import lookup
 from starkit.sources.tables import conform, materialize
 
 
+def _parts(spec: BridgeSpec) -> Column:
+    pattern = "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in spec.separator)
+    return F.split(F.col(spec.source), pattern)
+
+
+def members(spec: BridgeSpec) -> Column:
+    """The members of a separated list column as an array; empty ones are still in it."""
+    return F.transform(_parts(spec), strip) if spec.strip else _parts(spec)
+
+
 def bridge(df: DataFrame, key: str, spec: BridgeSpec) -> DataFrame:
     """One row per member of a separated list column.
 
     Without ``drop_empty`` an empty member, or a null list, gives one row with a null
     member; with it, empty members give no row. Members repeated in a list stay repeated.
     """
-    pattern = "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in spec.separator)
-    parts = F.split(F.col(spec.source), pattern)
+    parts = _parts(spec)
     if spec.drop_empty:
         exploded = df.select(F.col(key), F.explode(parts).alias("_m"))
         member = strip("_m") if spec.strip else F.col("_m")

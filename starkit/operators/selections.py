@@ -1,40 +1,40 @@
-"""Dashboard panels for many saved selections at once.
-
-A saved selection is a set of (attribute, value) rows: values of one attribute are
-alternatives and all attributes must hold. Selections are never tested against every
-title. Each selection is driven by one of its attributes, the one expected to match
-least (a director before an actor, a genre, a country, a year and last a type): the
-saved values of the leading attribute are joined to the bridges or to the fact on the
-value itself, which yields the selection's candidate titles. The other attributes then
-only verify candidates, through joins on (selection, title) or (selection, value). The
-saved values are a small table, broadcast after a size check, so a popular value (a hot
-key) is matched while the big side streams past it. Work grows with candidates, not with
-selections x titles.
-
-Fact rows are first folded to groups of equal (show_id, TypeKey, DateKey, RatingKey)
-with a row count, the only columns any panel needs, and written once per run.
+"""Dashboard panels for many saved selections at once, by bitmaps.
+
+A saved selection is a set of (attribute, value) rows: values of one attribute are alternatives and all
+attributes must hold. Every selection is one bit. For each saved value the index holds the bits of the selections that
+chose it, so one pass over the catalog finds a title's selections with a few bit operations: OR over a title's
+values of one attribute, AND across attributes. Titles and selections are never paired. A task counts a panel's
+labels for all selections together and hands on sums, so what is moved grows with selections and labels, not with titles.
+
+Selections are numbered by the moment they were saved. Those saved while a version of a title was current are then
+neighbouring bits, and panels of past catalogs cost no more than today's.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkit.functions.text import fold, match_key, strip
-from starkit.operators.model import Star
-from starkit.operators.reports import approx_distinct, country_groups, with_rating
+from starkit.catalog import TITLE_CATALOG, CatalogSpec
+from starkit.functions.text import WHITESPACE, fold, strip
+from starkit.operators.model import members
+from starkit.operators.reports import approx_distinct
 from starkit.session import run_folder
-from starkit.sources.tables import materialize
-
-MEMBER_ATTRIBUTES = {"director": "Director", "actor": "Actor", "genre": "Genre", "country": "Country"}
-ROW_ATTRIBUTES = ("year", "type")
-# Attributes in the order they are tried as a selection's leading attribute.
-LEAD_ORDER = tuple(MEMBER_ATTRIBUTES) + ROW_ATTRIBUTES
-ATTRIBUTES = LEAD_ORDER
+from starkit.sources.tables import materialize, write_parquet
 
-GROUP_KEYS = ["show_id", "TypeKey", "DateKey", "RatingKey"]
+MEMBER_ATTRIBUTES = {"genre": "Genre", "country": "Country", "director": "Director", "actor": "Actor"}
+ATTRIBUTES = (*MEMBER_ATTRIBUTES, "year", "type")
+# Selections that share a pass over the catalog, and so the size of a bitmap.
+SELECTIONS_AT_ONCE = 4096
+VALUES_KEPT = 200_000
+LABELS_KEPT = 20_000
 
 
 def used_filters(selections: DataFrame) -> DataFrame:
@@ -58,159 +58,239 @@ def used_filters(selections: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class SelectionMatch:
-    """The fact groups each selection selects, plus the selections that filter nothing."""
-
-    selected: DataFrame  # selection_id, show_id, TypeKey, DateKey, RatingKey, n
-    selection_ids: DataFrame  # every selection_id
-    unfiltered_ids: DataFrame  # selections without a usable filter row
-    groups: DataFrame  # every fact group: show_id, TypeKey, DateKey, RatingKey, n, type_key, Year
-
-
-def fact_groups(star: Star) -> DataFrame:
-    return star.fact_titles.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("n"))
-
-
-def _leads(used: DataFrame) -> DataFrame:
-    """Per selection: the attributes it needs and its leading attribute."""
-    rank = F.create_map(*[x for i, a in enumerate(LEAD_ORDER) for x in (F.lit(a), F.lit(i))])
-    per = used.select("selection_id", "attr").distinct().withColumn("_rank", rank[F.col("attr")])
-    return per.groupBy("selection_id").agg(
-        F.count(F.lit(1)).alias("needed"),
-        F.min_by("attr", "_rank").alias("lead"),
-    )
-
-
-def match_selections(star: Star, selections: DataFrame) -> SelectionMatch:
-    """Match all selections once; every panel is computed from the result."""
-    spark = selections.sparkSession
-    work = run_folder(spark, "match_selections")
-    used = materialize(used_filters(selections), f"{work}/used")
-    ids = selections.select("selection_id").distinct()
-    leads = materialize(_leads(used), f"{work}/leads")
-    unfiltered = ids.join(leads, "selection_id", "left_anti")
-    # Written tables of saved values: the planner broadcasts them by their file size.
-    small_used = used.join(leads, "selection_id")
-
-    groups = materialize(
-        fact_groups(star)
-        .join(star.dim_type.select("TypeKey", match_key("type").alias("type_key")), "TypeKey", "left")
-        .join(star.dim_date.select("DateKey", "Year"), "DateKey", "left"),
-        f"{work}/groups",
+class Bits(dict):
+    """The selections that a value of one attribute satisfies; those that don't use the attribute are always among them."""
+
+    def __init__(self, free: int, chosen: dict):
+        super().__init__()
+        self.free, self.chosen = free, chosen
+
+    def __missing__(self, value: str | int | None) -> int:
+        if len(self) > VALUES_KEPT:
+            self.clear()
+        key = value.strip(WHITESPACE).lower() if isinstance(value, str) else value
+        found = self[value] = self.free | self.chosen.get(key, 0)
+        return found
+
+
+@dataclass
+class SelectionIndex:
+    """A block of saved selections: bit k stands for ``ids[k]``, saved at ``moments[k]`` (microseconds, rising)."""
+
+    ids: list[int]
+    moments: list[int]
+    free: dict[str, int] = field(default_factory=dict)
+    chosen: dict[str, dict] = field(default_factory=dict)
+
+    def current(self, start: int | None, end: int | None) -> int:
+        """Selections saved from ``start`` on and before ``end``; null is no limit."""
+        low = 0 if start is None else bisect_left(self.moments, start)
+        high = len(self.ids) if end is None else bisect_left(self.moments, end)
+        return (1 << high) - (1 << low) if low < high else 0
+
+
+def selection_indexes(selections: DataFrame) -> Iterator[SelectionIndex]:
+    """The saved selections in blocks of ``SELECTIONS_AT_ONCE``, in the order of their latest ``made_at``."""
+    moment = F.max(F.coalesce(F.unix_micros("made_at"), F.lit(0))).alias("moment")
+    saved = selections.filter("selection_id is not null").groupBy("selection_id").agg(moment)
+    # Saved selections are few, whatever the catalog's size; their values are fetched block by block.
+    order = sorted((r.moment, r.selection_id) for r in saved.collect())
+    used = used_filters(selections)
+    for at in range(0, len(order), SELECTIONS_AT_ONCE):
+        block = order[at : at + SELECTIONS_AT_ONCE]
+        index = SelectionIndex([i for _, i in block], [m for m, _ in block])
+        place = {i: 1 << k for k, i in enumerate(index.ids)}
+        rows = used if len(order) == len(block) else used.filter(F.col("selection_id").isin(index.ids))
+        using = dict.fromkeys(ATTRIBUTES, 0)
+        index.chosen = {a: defaultdict(int) for a in ATTRIBUTES}
+        for r in rows.filter("selection_id is not null").collect():
+            using[r.attr] |= place[r.selection_id]
+            key = r.value_year if r.attr == "year" else r.value_key
+            if key is not None:
+                index.chosen[r.attr][key] |= place[r.selection_id]
+        index.free = {a: (1 << len(block)) - 1 & ~bits for a, bits in using.items()}
+        yield index
+
+
+def titles_with_members(clean: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """One row per title and span of validity: ``show_id, valid_from, valid_to, rows``.
+
+    ``rows`` holds the title's catalog rows, equal ones once with their number ``n``. A catalog without ``valid_from`` and
+    ``valid_to`` holds at all times. The rows of a span are the deliveries of one title in one export.
+    """
+    always = F.lit(None).cast("timestamp")
+    spans = {c: F.unix_micros(F.col(c) if c in clean.columns else always) for c in ("valid_from", "valid_to")}
+    lists = {b.name: members(b) for b in spec.bridges}
+    parts = clean.select(
+        spec.key, *(s.alias(c) for c, s in spans.items()), "type", F.year(spec.date_column).alias("year"), "rating",
+        *(m.alias(name) for name, m in lists.items()),
     )
+    row = ["type", "year", "rating", *lists]
+    counted = parts.groupBy(parts.columns).agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy(spec.key, "valid_from", "valid_to").agg(F.collect_list(F.struct(*row, "n")).alias("rows"))
+
+
+class _Tally:
+    """Counts per panel label for all selections of an index."""
+
+    def __init__(self, index: SelectionIndex):
+        self.index = index
+        self.bits = {a: Bits(index.free[a], dict(index.chosen[a])) for a in ATTRIBUTES}
+        self.waiting: dict[tuple, Counter] = defaultdict(Counter)
+        self.totals: dict[tuple, np.ndarray] = {}
+        self.directors: dict[str, int] = defaultdict(int)
+
+    def add(self, title: dict) -> None:
+        """Count one title in the panels of the selections that choose it."""
+        rows, chosen = title["rows"], self.index.current(title["valid_from"], title["valid_to"])
+        for attr, name in MEMBER_ATTRIBUTES.items():
+            if not chosen:
+                return
+            bits = self.bits[attr]
+            own = bits.free
+            for row in rows:
+                for value in row[name] or ():
+                    if value:
+                        own |= bits[value]
+            chosen &= own
+        hit = 0
+        for row in rows:
+            own = chosen & self.bits["type"][row["type"]] & self.bits["year"][row["year"]]
+            if own:
+                hit |= own
+                self._count("cards", "titles", own, row["n"])
+                if row["type"] in ("Movie", "TV Show"):
+                    self._count("cards", "movies" if row["type"] == "Movie" else "tv_shows", own, row["n"])
+                self._count("rating", row["rating"], own, row["n"])
+                if row["year"] is not None:
+                    self._count("trend", str(row["year"]), own, row["n"])
+        if not hit:
+            return
+        countries: dict[str, str] = {}
+        for row in rows:
+            for genre in filter(None, row["Genre"] or ()):
+                self._count("genre", genre, hit, row["n"])
+            for country in filter(None, row["Country"] or ()):
+                key = country.lower()
+                countries[key] = min(country, countries.get(key, country))
+            for director in filter(None, row["Director"] or ()):
+                self.directors[director.lower()] |= hit
+        for key, spelling in countries.items():
+            self.waiting["country", key, spelling][hit] += 1
+
+    def _count(self, panel: str, label: str | None, selections: int, n: int) -> None:
+        self.waiting[panel, label, label][selections] += n
+
+    def sum_up(self) -> None:
+        """Turn bitmaps with their counts into one count per selection."""
+        size = -(-len(self.index.ids) // 64) * 8
+        for key, found in self.waiting.items():
+            raw = np.frombuffer(b"".join(bits.to_bytes(size, "little") for bits in found), np.uint8).reshape(-1, size)
+            counts = np.array(list(found.values()), np.int64) @ np.unpackbits(raw, axis=1, bitorder="little").astype(np.int64)
+            self.totals[key] = self.totals[key] + counts if key in self.totals else counts
+        self.waiting.clear()
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """What was counted so far; the tally starts anew."""
+        self.sum_up()
+        for (panel, label, spelling), counts in self.totals.items():
+            at = np.flatnonzero(counts)
+            yield _batch([panel] * len(at), [label] * len(at), [spelling] * len(at), [self.index.ids[k] for k in at], counts[at])
+        names, words, bits = [], [], []
+        for name, found in self.directors.items():
+            for word in range(-(-found.bit_length() // 64)):
+                if part := found >> 64 * word & (1 << 64) - 1:
+                    names.append(name)
+                    words.append(word)
+                    bits.append(part)
+        yield _batch(["director"] * len(names), names, names, words, np.array(bits, np.uint64).view(np.int64))
+        self.totals, self.directors = {}, defaultdict(int)
+
+
+def _batch(panel: list, label: list, spelling: list, selection: list, n: np.ndarray) -> pa.RecordBatch:
+    kinds = [pa.string()] * 3 + [pa.int64()] * 2
+    columns = [pa.array(c, kind) for c, kind in zip((panel, label, spelling, selection, n), kinds)]
+    return pa.RecordBatch.from_arrays(columns, ["panel", "label", "spelling", "selection_id", "n"])
 
-    # Titles having a chosen member, per selection and bridge attribute.
-    member_hits = None
-    for attr, member in MEMBER_ATTRIBUTES.items():
-        chosen = small_used.filter(F.col("attr") == attr).select("selection_id", "attr", "lead", F.col("value_key").alias("_k"))
-        rows = star.bridge(member).select("show_id", match_key(member).alias("_k"))
-        hits = rows.join(chosen, "_k").select("selection_id", "attr", "lead", "show_id").distinct()
-        member_hits = hits if member_hits is None else member_hits.unionByName(hits)
-    member_hits = materialize(member_hits, f"{work}/member_hits")
-
-    # Candidates: the groups matching each selection's leading attribute.
-    by_member = groups.join(
-        member_hits.filter(F.col("attr") == F.col("lead")).select("selection_id", "show_id"), "show_id"
-    )
-    type_values = small_used.filter(F.col("attr") == "type").select(
-        "selection_id", "lead", F.col("value_key").alias("type_key")
-    )
-    year_values = small_used.filter(F.col("attr") == "year").select(
-        "selection_id", "lead", F.col("value_year").alias("Year")
-    ).distinct()  # '2019' and '02019' are one year
-    by_type = groups.join(type_values.filter(F.col("lead") == "type").drop("lead"), "type_key")
-    by_year = groups.join(year_values.filter(F.col("lead") == "year").drop("lead"), "Year")
-    cols = ["selection_id", *GROUP_KEYS, "n", "type_key", "Year"]
-    candidates = by_member.select(cols).unionByName(by_type.select(cols)).unionByName(by_year.select(cols))
-
-    # Verification: every other attribute of the selection must hold too.
-    other_members = (
-        member_hits.filter(F.col("attr") != F.col("lead"))
-        .groupBy("selection_id", "show_id")
-        .agg(F.count(F.lit(1)).alias("_members"))
-    )
-    type_ok = type_values.filter(F.col("lead") != "type").select("selection_id", "type_key", F.lit(1).alias("_type"))
-    year_ok = year_values.filter(F.col("lead") != "year").select("selection_id", "Year", F.lit(1).alias("_year"))
-    checked = (
-        candidates.join(other_members, ["selection_id", "show_id"], "left")
-        .join(type_ok, ["selection_id", "type_key"], "left")
-        .join(year_ok, ["selection_id", "Year"], "left")
-        .join(leads, "selection_id")
-    )
-    held = 1 + F.coalesce("_members", F.lit(0)) + F.coalesce("_type", F.lit(0)) + F.coalesce("_year", F.lit(0))
-    selected = checked.filter(held == F.col("needed")).select("selection_id", *GROUP_KEYS, "n")
-    return SelectionMatch(materialize(selected, f"{work}/selected"), ids, unfiltered, groups)
 
+@dataclass(frozen=True)
+class PanelCounts:
+    """Counts that all panels are read from, and every saved selection with its moment."""
 
-def all_groups(m: SelectionMatch) -> DataFrame:
-    """The fact groups of the unfiltered star, under a null selection id."""
-    return m.groups.select(F.lit(None).cast("bigint").alias("selection_id"), *GROUP_KEYS, "n")
+    counts: DataFrame  # panel, label, spelling, selection_id, n: one row per label and selection, countries also per spelling
+    directors: DataFrame  # selection_id, name: which directors' lower-cased names a selection shows
+    selections: DataFrame  # selection_id, saved_at
 
 
-def _with_unfiltered(m: SelectionMatch, per_selection, star: Star) -> DataFrame:
-    """A panel for every selection: computed on matches, and once for the unfiltered star.
+def count_panels(clean: DataFrame, selections: DataFrame) -> PanelCounts:
+    """Match all selections against a clean catalog in one pass and count every panel's labels.
 
-    The unfiltered panel is attached to each selection that filters nothing; both sides
-    of that product are small (a panel's rows and the saved selections).
+    With ``valid_from`` and ``valid_to`` on the catalog's rows, each selection sees the rows that were current when it was saved.
     """
-    filtered = per_selection(m.selected)
-    once = per_selection(all_groups(m)).drop("selection_id")
-    replicated = m.unfiltered_ids.join(once, how="cross")
-    return filtered.unionByName(replicated.select(filtered.columns))
-
-
-def _selected_titles(selected: DataFrame) -> DataFrame:
-    return selected.select("selection_id", "show_id").distinct()
-
-
-def _cards(star: Star, exact_directors: bool):
-    def compute(selected: DataFrame) -> DataFrame:
-        typed = selected.join(star.dim_type, "TypeKey", "left")
-        counts = typed.groupBy("selection_id").agg(
-            F.sum("n").cast("bigint").alias("titles"),
-            F.coalesce(F.sum(F.when(F.col("type") == "Movie", F.col("n"))), F.lit(0)).cast("bigint").alias("movies"),
-            F.coalesce(F.sum(F.when(F.col("type") == "TV Show", F.col("n"))), F.lit(0)).cast("bigint").alias("tv_shows"),
-        )
-        names = _selected_titles(selected).join(
-            star.bridge_director.select("show_id", fold("Director").alias("_d")).filter(F.col("_d").isNotNull()),
-            "show_id",
+    spark = clean.sparkSession
+    work, titles = run_folder(spark, "selection_panels"), titles_with_members(clean)
+    indexes = list(selection_indexes(selections))
+    if len(indexes) > 1:
+        write_parquet(titles, f"{work}/titles")
+        titles = spark.read.parquet(f"{work}/titles")
+
+    def counted(index: SelectionIndex, block: int) -> DataFrame:
+        sent = spark.sparkContext.broadcast(index)  # SELECTIONS_AT_ONCE selections at the most
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tally = _Tally(sent.value)
+            for b in batches:
+                for title in b.to_pylist():
+                    tally.add(title)
+                tally.sum_up()
+                if len(tally.totals) + len(tally.directors) > LABELS_KEPT:
+                    yield from tally.rows()
+            yield from tally.rows()
+
+        found = titles.select("valid_from", "valid_to", "rows").mapInArrow(
+            run, "panel string, label string, spelling string, selection_id long, n long"
         )
-        if exact_directors:
-            directors = names.groupBy("selection_id").agg(F.count_distinct("_d").alias("directors"))
-        else:
-            directors = names.groupBy("selection_id").agg(
-                approx_distinct(F.col("_d")).alias("directors")
-            )
-        # Null-safe: the unfiltered star is computed under a null selection id.
-        joined = counts.join(directors, counts["selection_id"].eqNullSafe(directors["selection_id"]), "left")
-        return joined.select(
-            counts["selection_id"], "titles", "movies", "tv_shows", F.coalesce("directors", F.lit(0)).alias("directors")
-        )
-
-    return compute
-
-
-def selection_kpis(star: Star, m: SelectionMatch, exact_directors: bool = True) -> DataFrame:
+        return found.withColumn("block", F.lit(block))
+
+    ids = [(i, k // 64 + (b << 32), k % 64, m) for b, x in enumerate(indexes) for k, (i, m) in enumerate(zip(x.ids, x.moments))]
+    numbered = spark.createDataFrame(ids, "selection_id long, word long, bit int, moment long")
+    parts = [counted(index, b) for b, index in enumerate(indexes)]
+    if not parts:
+        empty = spark.createDataFrame([], "panel string, label string, spelling string, selection_id long, n long, block int")
+        parts = [empty]
+    found = parts[0]
+    for more in parts[1:]:
+        found = found.unionByName(more)
+    # A table of partial sums: small beside the catalog, and read by every panel.
+    found = materialize(found, f"{work}/counts")
+    counts = found.filter("panel <> 'director'").groupBy("panel", "label", "spelling", "selection_id").agg(F.sum("n").alias("n"))
+    word = F.col("selection_id") + F.shiftleft(F.col("block").cast("long"), 32)
+    shown = found.filter("panel = 'director'").groupBy(F.col("label").alias("name"), word.alias("word")).agg(F.bit_or("n").alias("bits"))
+    held = F.expr("shiftright(bits, bit) & 1") == 1
+    directors = shown.join(F.broadcast(numbered), "word").filter(held).select("selection_id", "name")
+    return PanelCounts(counts, directors, numbered.select("selection_id", F.timestamp_micros("moment").alias("saved_at")))
+
+
+def _card(label: str) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("label") == label, F.col("n"))), F.lit(0)).cast("bigint").alias(label)
+
+
+def selection_kpis(found: PanelCounts, exact_directors: bool = True) -> DataFrame:
     """Titles, movies, series and case-blind directors per saved selection; zeros when empty."""
-    cards = _with_unfiltered(m, _cards(star, exact_directors), star)
-    zero = F.lit(0).cast("double") if not exact_directors else F.lit(0).cast("bigint")
-    return m.selection_ids.join(cards, "selection_id", "left").select(
-        "selection_id",
-        F.coalesce("titles", F.lit(0).cast("bigint")).alias("titles"),
-        F.coalesce("movies", F.lit(0).cast("bigint")).alias("movies"),
-        F.coalesce("tv_shows", F.lit(0).cast("bigint")).alias("tv_shows"),
+    cards = found.counts.filter("panel = 'cards'").groupBy("selection_id").agg(*map(_card, ("titles", "movies", "tv_shows")))
+    # A sketch keeps its size however many directors a selection shows, so none of their names are moved again.
+    names = F.count(F.lit(1)) if exact_directors else approx_distinct(F.col("name"))
+    people = found.directors.groupBy("selection_id").agg(names.alias("directors"))
+    zero = F.lit(0).cast("bigint" if exact_directors else "double")
+    return found.selections.join(cards, "selection_id", "left").join(people, "selection_id", "left").select(
+        "selection_id", *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("titles", "movies", "tv_shows")),
         F.coalesce("directors", zero).alias("directors"),
     )
 
 
-def selection_trend(star: Star, m: SelectionMatch) -> DataFrame:
+def selection_trend(found: PanelCounts) -> DataFrame:
     """Selected titles added per year, per saved selection."""
-    def compute(selected: DataFrame) -> DataFrame:
-        dated = selected.join(star.dim_date.select("DateKey", "Year"), "DateKey")
-        return dated.groupBy("selection_id", "Year").agg(F.sum("n").cast("bigint").alias("titles"))
-
-    return _with_unfiltered(m, compute, star)
+    return found.counts.filter("panel = 'trend'").select("selection_id", F.col("label").cast("int").alias("Year"), F.col("n").alias("titles"))
 
 
 def _top_per_selection(df: DataFrame, order: list, k: int) -> DataFrame:
@@ -223,34 +303,34 @@ def _top_per_selection(df: DataFrame, order: list, k: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
 
 
-def selection_top_countries(star: Star, m: SelectionMatch, k: int = 5) -> DataFrame:
+def selection_top_countries(found: PanelCounts, k: int = 5) -> DataFrame:
     """The ``k`` countries with most selected titles, per saved selection."""
-    def compute(selected: DataFrame) -> DataFrame:
-        rows = _selected_titles(selected).join(star.bridge_country, "show_id")
-        groups = country_groups(rows, ["selection_id"])
-        top = _top_per_selection(groups, [F.col("titles").desc(), F.col("Country").asc()], k)
-        return top.select("selection_id", "rank", "Country", "titles")
-
-    return _with_unfiltered(m, compute, star)
+    groups = found.counts.filter("panel = 'country'").groupBy("selection_id", "label").agg(
+        F.min("spelling").alias("Country"), F.sum("n").alias("titles")
+    )
+    top = _top_per_selection(groups, [F.col("titles").desc(), F.col("Country").asc()], k)
+    return top.select("selection_id", "rank", "Country", "titles")
 
 
-def selection_genre_rating(star: Star, m: SelectionMatch, k: int = 10) -> DataFrame:
+def selection_genre_rating(found: PanelCounts, k: int = 10) -> DataFrame:
     """Genre panel (top ``k``) and rating panel (all ratings), per saved selection."""
-    def compute(selected: DataFrame) -> DataFrame:
-        genre_rows = _selected_titles(selected).join(star.bridge_genre, "show_id")
-        genres = genre_rows.filter(F.col("Genre").isNotNull()).groupBy("selection_id", "Genre").agg(
-            F.count(F.lit(1)).alias("titles")
-        )
-        top = _top_per_selection(genres, [F.col("titles").desc(), F.col("Genre").asc()], k)
-        genre_panel = top.select(
-            "selection_id", F.lit("genre").alias("panel"), "rank", F.col("Genre").alias("label"), "titles"
-        )
-        rated = with_rating(selected, star.dim_rating)
-        rating_panel = rated.groupBy("selection_id", "rating").agg(F.sum("n").cast("bigint").alias("titles")).select(
-            "selection_id", F.lit("rating").alias("panel"), F.lit(None).cast("int").alias("rank"),
-            F.col("rating").alias("label"), "titles",
-        )
-        return genre_panel.unionByName(rating_panel)
-
-    return _with_unfiltered(m, compute, star)
-
+    genres = found.counts.filter("panel = 'genre'")
+    top = _top_per_selection(genres, [F.col("n").desc(), F.col("label").asc()], k)
+    ratings = found.counts.filter("panel = 'rating'").withColumn("rank", F.lit(None).cast("int"))
+    return top.unionByName(ratings.select(top.columns)).select("selection_id", "panel", "rank", "label", F.col("n").alias("titles"))
+
+
+def panel_rows(found: PanelCounts) -> DataFrame:
+    """Every panel of every selection in one table: ``selection_id, saved_at, panel, label, rank, value``."""
+    cards = selection_kpis(found)
+    no_rank = F.lit(None).cast("int").alias("rank")
+    parts = [
+        cards.unpivot(["selection_id"], cards.columns[1:], "label", "value").select("selection_id", F.lit("cards").alias("panel"), "label", no_rank, "value"),
+        selection_trend(found).select("selection_id", F.lit("trend"), F.col("Year").cast("string"), no_rank, "titles"),
+        selection_top_countries(found).select("selection_id", F.lit("country"), "Country", "rank", "titles"),
+        selection_genre_rating(found).select("selection_id", "panel", "label", "rank", "titles"),
+    ]
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.union(more)
+    return rows.join(found.selections, "selection_id").select("selection_id", "saved_at", "panel", "label", "rank", "value")

@@ -6,54 +6,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.operators import selections as sel
-from starkit.operators.model import Star
-from starkit.plans.inputs import catalog_star
+from starkit.operators.changes import counted_changes, title_versions
+from starkit.operators.clean import clean_titles
+from starkit.plans.inputs import clean_catalog, raw_titles
 from starkit.plans.reference_sql import WS, star_sql, strip_sql
 from starkit.session import run_folder
-from starkit.sources.tables import read_source, write_parquet
+from starkit.sources.tables import materialize, read_source, write_parquet
 
 
-def _inputs(spark: SparkSession, folder: str, job: str) -> tuple[Star, sel.SelectionMatch]:
-    star = catalog_star(spark, folder, job, keep_clean=True)
-    return star, sel.match_selections(star, read_source(spark, folder, "filter_selections"))
+def _counted(spark: SparkSession, folder: str) -> sel.PanelCounts:
+    return sel.count_panels(clean_catalog(spark, folder), read_source(spark, folder, "filter_selections"))
 
 
 def selection_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Titles, movies, series and directors for every saved selection."""
-    return sel.selection_kpis(*_inputs(spark, folder, "selection_kpis"))
+    return sel.selection_kpis(_counted(spark, folder))
 
 
 def approx_selection_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline cards per saved selection with the director count estimated by a sketch."""
-    return sel.selection_kpis(*_inputs(spark, folder, "approx_selection_kpis"), exact_directors=False)
+    return sel.selection_kpis(_counted(spark, folder), exact_directors=False)
 
 
 def selection_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Selected titles added per year, for every saved selection."""
-    return sel.selection_trend(*_inputs(spark, folder, "selection_trend"))
+    return sel.selection_trend(_counted(spark, folder))
 
 
 def selection_top_countries(spark: SparkSession, folder: str) -> DataFrame:
     """The five leading countries of production for every saved selection."""
-    return sel.selection_top_countries(*_inputs(spark, folder, "selection_top_countries"))
+    return sel.selection_top_countries(_counted(spark, folder))
 
 
 def selection_genre_rating(spark: SparkSession, folder: str) -> DataFrame:
     """The genre and rating panels for every saved selection."""
-    return sel.selection_genre_rating(*_inputs(spark, folder, "selection_genre_rating"))
+    return sel.selection_genre_rating(_counted(spark, folder))
 
 
-def publish_dashboard(star: Star, matched: sel.SelectionMatch, out: str) -> dict[str, str]:
-    """Compute every panel for every saved selection and write each as a table under ``out``.
+def panels_when_saved(raw: DataFrame, updates: DataFrame, selections: DataFrame) -> DataFrame:
+    """Every panel of each selection as it stood at the selection's latest ``made_at``.
 
-    The selections are matched once for all panels; each panel is a separate table, so the
-    reporting tool can refresh them independently.
+    The catalog of that moment holds the changes made up to then, whenever they arrived. All moments are answered in one pass over
+    the versions of the titles.
+    """
+    counted = materialize(counted_changes(updates), run_folder(raw.sparkSession, "panels_when_saved"))
+    versions = clean_titles(title_versions(raw, counted))
+    return sel.panel_rows(sel.count_panels(versions, selections))
+
+
+def panels_as_saved(spark: SparkSession, folder: str) -> DataFrame:
+    """Every saved selection's panels as they stood when it was saved, to reproduce figures quoted then."""
+    return panels_when_saved(
+        raw_titles(spark, folder), read_source(spark, folder, "title_updates"), read_source(spark, folder, "filter_selections")
+    )
+
+
+def publish_dashboard(found: sel.PanelCounts, out: str) -> dict[str, str]:
+    """Write every panel of every saved selection, each panel as a table under ``out``.
+
+    The selections are matched once for all panels; as separate tables, the reporting tool can refresh
+    them independently.
     """
     panels = {
-        "cards": sel.selection_kpis(star, matched),
-        "trend": sel.selection_trend(star, matched),
-        "countries": sel.selection_top_countries(star, matched),
-        "genre_rating": sel.selection_genre_rating(star, matched),
+        "cards": sel.selection_kpis(found),
+        "trend": sel.selection_trend(found),
+        "countries": sel.selection_top_countries(found),
+        "genre_rating": sel.selection_genre_rating(found),
     }
     paths = {}
     for name, df in panels.items():
@@ -68,8 +86,7 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Returns one row per published panel and selection: how many rows the panel holds
     for that selection.
     """
-    star, matched = _inputs(spark, folder, "dashboard_refresh")
-    paths = publish_dashboard(star, matched, run_folder(spark, "dashboard_refresh") + "/panels")
+    paths = publish_dashboard(_counted(spark, folder), run_folder(spark, "dashboard_refresh") + "/panels")
     parts = [
         spark.read.parquet(p).groupBy("selection_id").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("panel"), "selection_id", "rows"

@@ -115,12 +115,12 @@ def selection_indexes(selections: DataFrame) -> Iterator[SelectionIndex]:
 def titles_with_members(clean: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """One row per title and span of validity: ``show_id, valid_from, valid_to, rows``.
 
-    ``rows`` holds the title's catalog rows, equal ones once with their number ``n``. A catalog without ``valid_from`` and
+    ``rows`` holds the title's catalog rows, equal ones once with their number ``n``, and their members line by line. A catalog without ``valid_from`` and
     ``valid_to`` holds at all times. The rows of a span are the deliveries of one title in one export.
     """
     always = F.lit(None).cast("timestamp")
     spans = {c: F.unix_micros(F.col(c) if c in clean.columns else always) for c in ("valid_from", "valid_to")}
-    lists = {b.name: members(b) for b in spec.bridges}
+    lists = {b.name: F.array_join(members(b), "\n") for b in spec.bridges}  # clean values hold no line break
     parts = clean.select(
         spec.key, *(s.alias(c) for c, s in spans.items()), "type", F.year(spec.date_column).alias("year"), "rating",
         *(m.alias(name) for name, m in lists.items()),
@@ -130,6 +130,10 @@ def titles_with_members(clean: DataFrame, spec: CatalogSpec = TITLE_CATALOG) ->
     return counted.groupBy(spec.key, "valid_from", "valid_to").agg(F.collect_list(F.struct(*row, "n")).alias("rows"))
 
 
+def _lines(joined: str | None) -> Iterator[str]:
+    return filter(None, (joined or "").split("\n"))
+
+
 class _Tally:
     """Counts per panel label for all selections of an index."""
 
@@ -149,9 +153,8 @@ class _Tally:
             bits = self.bits[attr]
             own = bits.free
             for row in rows:
-                for value in row[name] or ():
-                    if value:
-                        own |= bits[value]
+                for value in _lines(row[name]):
+                    own |= bits[value]
             chosen &= own
         hit = 0
         for row in rows:
@@ -168,12 +171,12 @@ class _Tally:
             return
         countries: dict[str, str] = {}
         for row in rows:
-            for genre in filter(None, row["Genre"] or ()):
+            for genre in _lines(row["Genre"]):
                 self._count("genre", genre, hit, row["n"])
-            for country in filter(None, row["Country"] or ()):
+            for country in _lines(row["Country"]):
                 key = country.lower()
                 countries[key] = min(country, countries.get(key, country))
-            for director in filter(None, row["Director"] or ()):
+            for director in _lines(row["Director"]):
                 self.directors[director.lower()] |= hit
         for key, spelling in countries.items():
             self.waiting["country", key, spelling][hit] += 1

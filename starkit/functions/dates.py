@@ -10,7 +10,8 @@ from starkit.functions.text import strip
 # Layout of the catalog's day-added text, as in 'March 7, 2019': month name, one space,
 # a one- or two-digit day, a comma, one space and a four-digit year.
 ADDED_DATE_FORMATS = ("MMMM d, yyyy",)
-ADDED_DATE_LAYOUT = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
+# There is no year 0000.
+ADDED_DATE_LAYOUT = r"^[A-Za-z]+ [0-9]{1,2}, (?!0000)[0-9]{4}$"
 
 
 def parse_date(

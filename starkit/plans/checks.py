@@ -1,7 +1,7 @@
 """Integrity and case checks on the star of the raw catalog of a folder, and the landing check.
 
-The whole report runs on the star as written and read back, the form later consumers see. A single
-check builds only the tables that it compares.
+Checks run on the star as stored, the form that reports and later consumers read. The first one builds and
+publishes it if the catalog has no current star.
 """
 
 from __future__ import annotations
@@ -11,72 +11,72 @@ from pyspark.sql import functions as F
 
 from starkit.catalog import LANDING_FILE_NAMES
 from starkit.operators import quality
-from starkit.plans.inputs import catalog_star, raw_titles, saved_star
+from starkit.plans.inputs import raw_titles, saved_star
 from starkit.plans.reference_sql import with_star
 from starkit.sources.tables import read_source
 
 
 def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Error unless the fact has as many rows as the raw catalog."""
-    star = catalog_star(spark, folder, "check_row_count")
+    star = saved_star(spark, folder)
     return quality.row_count_check(raw_titles(spark, folder), star.fact_titles)
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Error unless show_id identifies fact rows."""
-    star = catalog_star(spark, folder, "check_primary_key")
+    star = saved_star(spark, folder)
     return quality.primary_key_check(star.fact_titles, "show_id", "fact_titles.show_id")
 
 
 def check_fk_type(spark: SparkSession, folder: str) -> DataFrame:
-    star = catalog_star(spark, folder, "check_fk_type")
+    star = saved_star(spark, folder)
     return quality.foreign_key_check(star.fact_titles, star.dim_type, "TypeKey", "fact_titles.TypeKey")
 
 
 def check_fk_rating(spark: SparkSession, folder: str) -> DataFrame:
-    star = catalog_star(spark, folder, "check_fk_rating")
+    star = saved_star(spark, folder)
     return quality.foreign_key_check(star.fact_titles, star.dim_rating, "RatingKey", "fact_titles.RatingKey")
 
 
 def check_fk_date(spark: SparkSession, folder: str) -> DataFrame:
-    star = catalog_star(spark, folder, "check_fk_date")
+    star = saved_star(spark, folder)
     return quality.foreign_key_check(star.fact_titles, star.dim_date, "DateKey", "fact_titles.DateKey")
 
 
 def check_null_date_key(spark: SparkSession, folder: str) -> DataFrame:
     """Warning with the number of titles the calendar cannot place."""
-    star = catalog_star(spark, folder, "check_null_date_key")
+    star = saved_star(spark, folder)
     return quality.not_null_check(star.fact_titles, "DateKey", "fact_titles.DateKey", "null_date_key")
 
 
 def check_bridge_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Per bridge, show_ids missing from the fact."""
-    return quality.bridge_orphans_check(catalog_star(spark, folder, "check_bridge_orphans"))
+    return quality.bridge_orphans_check(saved_star(spark, folder))
 
 
 def check_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Exact minus case-blind distinct counts of directors, actors and countries."""
-    return quality.case_variant_counts(catalog_star(spark, folder, "check_case_variants"))
+    return quality.case_variant_counts(saved_star(spark, folder))
 
 
 def case_variant_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The first four values colliding by case, per checked bridge column."""
-    return quality.case_variant_examples(catalog_star(spark, folder, "case_variant_examples"))
+    return quality.case_variant_examples(saved_star(spark, folder))
 
 
 def case_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every group of spellings equal but for case."""
-    return quality.case_variant_groups(catalog_star(spark, folder, "case_variant_groups"))
+    return quality.case_variant_groups(saved_star(spark, folder))
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """All thirteen findings on the star."""
-    return quality.validation_report(raw_titles(spark, folder), saved_star(spark, folder, "validation_report"))
+    return quality.validation_report(raw_titles(spark, folder), saved_star(spark, folder))
 
 
 def validation_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Failed errors and warnings of the findings, and whether the star passes."""
-    findings = quality.validation_report(raw_titles(spark, folder), saved_star(spark, folder, "validation_verdict"))
+    findings = quality.validation_report(raw_titles(spark, folder), saved_star(spark, folder))
     return quality.verdict(findings)
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starkit.catalog import CLEAN_TITLES_SCHEMA, TITLE_CATALOG
+from starkit.catalog import CLEAN_TITLES_SCHEMA, STAR_SCHEMAS, TITLE_CATALOG
 from starkit.operators.clean import clean_titles
 from starkit.operators.model import Star, build_star, save_star
-from starkit.session import run_folder
-from starkit.sources.tables import materialize, read_source
+from starkit.session import run_folder, shared_dir
+from starkit.sources.tables import materialize, read_parquet, read_source
+from starkit.sources.versions import commit_version, committed_versions, new_version
 
 
 def raw_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,32 +28,43 @@ def star_of(clean: DataFrame, job: str) -> Star:
     return build_star(clean, run_folder(clean.sparkSession, job), TITLE_CATALOG)
 
 
-def catalog_star(spark: SparkSession, folder: str, job: str, keep_clean: bool = False) -> Star:
-    """The star of the raw catalog in ``folder``; fact and bridges stay lazy plans.
+def planned_star(spark: SparkSession, folder: str, job: str) -> Star:
+    """The star of the raw catalog in ``folder`` as lazy plans: a report reads only the raw columns that it needs."""
+    return star_of(clean_catalog(spark, folder), job)
+
 
-    A report then reads only the raw columns it needs, cleans them on the fly and meets
-    the small, already written dimensions through broadcast lookups. With
-    ``keep_clean`` the clean catalog is written first, for queries that read the fact
-    and several bridges many times over: they then clean the raw catalog only once.
+def star_store(spark: SparkSession, folder: str) -> str:
+    """Where the star of the raw catalog in ``folder`` is stored, as long as the catalog's files are the same.
+
+    The place is named after the files with their sizes and times, so a changed catalog has another star, and
+    one that was built from earlier files is never read by mistake.
     """
-    clean = clean_catalog(spark, folder)
-    if keep_clean:
-        clean = materialize(clean, run_folder(spark, job) + "/clean_titles", CLEAN_TITLES_SCHEMA)
-    return star_of(clean, job)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder.rstrip('/')}/raw_titles.parquet")
+    files = sorted(map(str, listing.select("path", "length", "modificationTime").collect()))
+    return f"{shared_dir(spark)}/starkit/stars/{sha256(''.join(files).encode()).hexdigest()}"
 
 
-def written_star(clean: DataFrame, job: str) -> tuple[Star, str]:
-    """Clean once, write the clean catalog and all eight star tables, continue from the files.
+def publish_star(clean: DataFrame, store: str) -> Star:
+    """Clean once, write all eight star tables and make them the current star of ``store``; continue from the files."""
+    version = new_version(store)
+    kept = materialize(clean, f"{version}/clean_titles", CLEAN_TITLES_SCHEMA)
+    star = save_star(build_star(kept, version, TITLE_CATALOG), version)
+    commit_version(clean.sparkSession, store, version)
+    return star
 
-    Returns the star read back and the folder it lives in.
-    """
-    spark = clean.sparkSession
-    work = run_folder(spark, job)
-    kept = materialize(clean, f"{work}/clean_titles", CLEAN_TITLES_SCHEMA)
-    star = save_star(build_star(kept, work, TITLE_CATALOG), f"{work}/star")
-    return star, f"{work}/star"
+
+def current_star(spark: SparkSession, store: str) -> Star | None:
+    """The star last published in ``store``, if there is one."""
+    versions = committed_versions(spark, store)
+    return Star(**{n: read_parquet(spark, f"{versions[-1]}/{n}", s) for n, s in STAR_SCHEMAS.items()}) if versions else None
+
+
+def catalog_star(spark: SparkSession, folder: str, job: str) -> Star:
+    """The star that reports read: the stored one if the catalog of ``folder`` has one, else planned from raw."""
+    return current_star(spark, star_store(spark, folder)) or planned_star(spark, folder, job)
 
 
-def saved_star(spark: SparkSession, folder: str, job: str) -> Star:
-    """The star of the raw catalog in ``folder``, written and read back as stored."""
-    return written_star(clean_catalog(spark, folder), job)[0]
+def saved_star(spark: SparkSession, folder: str) -> Star:
+    """The star that checks read: tables as stored. Without a current star, one is built and published first."""
+    store = star_store(spark, folder)
+    return current_star(spark, store) or publish_star(clean_catalog(spark, folder), store)

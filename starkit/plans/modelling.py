@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkit.catalog import TITLE_CATALOG
-from starkit.operators import members, model
+from starkit.operators import members, model, spelling
 from starkit.operators.reports import table_sizes
-from starkit.plans.inputs import catalog_star, clean_catalog, written_star
+from starkit.plans.inputs import catalog_star, clean_catalog, planned_star, publish_star, star_store
 from starkit.plans.reference_sql import with_star
 from starkit.session import run_folder
 
@@ -62,13 +62,12 @@ def dim_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_titles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per clean row with the surrogate keys of its type, rating and day added."""
-    return catalog_star(spark, folder, "fact_titles").fact_titles
+    return planned_star(spark, folder, "fact_titles").fact_titles
 
 
 def star_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean once, build and write all eight star tables, report each table's size."""
-    star, _ = written_star(clean_catalog(spark, folder), "star_build")
-    return table_sizes(star.tables())
+    """Clean once, build all eight star tables and publish them for reports and checks; each table's size."""
+    return table_sizes(publish_star(clean_catalog(spark, folder), star_store(spark, folder)).tables())
 
 
 def member_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +77,11 @@ def member_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def misspelt_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of genres, countries, directors or actors that are probably one name spelt two ways."""
+    return spelling.near_names(member_dimensions(spark, folder))
+
+
 # Reference SQL for the queries above, over the source tables registered as views.
 BRIDGE_GENRE_SQL = with_star("SELECT * FROM bridge_genre")
 BRIDGE_COUNTRY_SQL = with_star("SELECT * FROM bridge_country")

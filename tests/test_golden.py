@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkit.catalog import RAW_TITLES_SCHEMA
+from starkit.functions.dates import parse_date
 from starkit.operators import quality, reports
 from starkit.operators.clean import clean_titles
 from starkit.operators.model import build_star
@@ -216,3 +217,9 @@ def test_missing_datasets_stop_validation(golden, spark):
     write_star(star, f"{folder}/complete")
     full = validate_catalog(spark, f"{folder}/source", f"{folder}/complete")
     assert full.findings.count() == 13 and full.verdict.first().passed
+
+
+def test_year_zero_is_no_date(spark):
+    rows = spark.createDataFrame([("March 7, 0000",), ("March 7, 0001",), ("March 7, 2019",)], "day string")
+    found = [r.day for r in rows.select(parse_date("day").alias("day")).collect()]
+    assert found == [None, dt.date(1, 3, 7), dt.date(2019, 3, 7)]

@@ -2,7 +2,9 @@
 
 import pytest
 
+from starkit.operators import reports
 from starkit.plans import checks, cleaning, modelling, reporting
+from starkit.plans.inputs import planned_star
 
 
 def _plan(df) -> str:
@@ -21,7 +23,7 @@ def test_no_python_udf(spark, sf0001, query):
 
 
 def test_report_scan_is_pruned(spark, sf0001):
-    plan = _plan(reporting.titles_by_year(spark, sf0001))
+    plan = _plan(reports.titles_by_year(planned_star(spark, sf0001, "pruned_scan")))
     scans = [line for line in plan.splitlines() if "raw_titles.parquet" in line]
     assert scans
     for line in scans:

@@ -27,12 +27,20 @@ def _cell_of(bounds: np.ndarray):
 
 
 def _probes(low: int, high: int) -> Iterator[int]:
-    """Boundaries to try between two others: between texts if there are any, else between copies."""
+    """Boundaries to try between two others: between texts if there are any, else between copies of one."""
     one = 1 << COPY_BITS if high - low > 1 << COPY_BITS else 1
     step = max(one, (high - low) // PROBES // one * one)
     return range(low + step, high, step)
 
 
+def _larger_than(share: float, edges: list[int], weight: np.ndarray) -> np.ndarray:
+    """Per cell whether it holds copies of one text that weigh more than ``share`` together."""
+    text = np.array([e >> COPY_BITS for e in edges[:-1]])
+    one = np.array([a >> COPY_BITS == (b - 1) >> COPY_BITS for a, b in zip(edges, edges[1:])])
+    _, group = np.unique(text, return_inverse=True)
+    return one & (np.bincount(group, weights=weight * one)[group] > share)
+
+
 def histogram_sorted(
     docs: DataFrame,
     shards: int,
@@ -47,9 +55,9 @@ def histogram_sorted(
     Shards are ranges of that order. Their boundaries are found by counting: each round
     sums the exact bytes between candidate boundaries over all partitions, and adds
     candidates where a shard's boundary still misses its goal by more than ``tolerance`` of a shard, or
-    where a range is too heavy for a task. Then the texts move once. A boundary falls between
-    two texts if the tolerance allows, so copies are only parted where their group is too
-    large for one shard.
+    where a range is too heavy for a task. Then the texts move once. Shards end between
+    two texts, at the nearest place to their goal. Copies are only parted where they weigh more together than
+    a shard.
 
     ``slot`` counts from 0 inside a shard without gaps. Rows repeated under one doc_id each
     get a slot. An empty table gives an empty result; shards may stay empty if there
@@ -68,19 +76,23 @@ def histogram_sorted(
         cells = {r.cell: (r.bytes, r.rows) for r in found.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()}
         weight = np.array([cells.get(k, (0, 0))[0] for k in range(len(bounds) + 1)], dtype=np.int64)
         rows = np.array([cells.get(k, (0, 0))[1] for k in range(len(bounds) + 1)], dtype=np.int64)
-        upto = np.cumsum(weight)
-        goals = upto[-1] * np.arange(1, shards) / shards
+        edges, upto = [low, *bounds, high], np.cumsum(weight)
+        share, goals = upto[-1] / shards, upto[-1] * np.arange(1, shards) / shards
         at = np.searchsorted(upto, goals)  # the cell in which each goal falls
         miss = np.minimum(upto[at] - goals, goals - (upto - weight)[at])
-        coarse = {*at[miss > tolerance * upto[-1] / shards].tolist(), *np.flatnonzero(weight > task_bytes).tolist()}
-        edges = [low, *bounds, high]
-        more = {p for k in coarse if rows[k] > 1 for p in _probes(edges[k], edges[k + 1])} - {*bounds}
+        large = _larger_than(share, edges, weight)
+        coarse = {*at[miss > tolerance * share].tolist(), *np.flatnonzero(weight > task_bytes).tolist()}
+        inner = [edges[k + 1] - edges[k] <= 1 << COPY_BITS and not large[k] and weight[k] <= task_bytes for k in range(len(weight))]
+        more = {p for k in coarse if rows[k] > 1 and not inner[k] for p in _probes(edges[k], edges[k + 1])} - {*bounds}
         if not more:
             break
         bounds = sorted({*bounds, *more})
 
-    # Each goal takes the nearer end of its cell; a cell then belongs to one shard.
-    ends = np.where(upto[at] - goals <= goals - (upto - weight)[at], at + 1, at)
+    # Each goal takes the nearest boundary at which a shard may end; a cell then belongs to one shard.
+    free = np.array([k for k in range(len(weight) + 1) if k in (0, len(weight)) or edges[k] % (1 << COPY_BITS) == 0 or large[k]])
+    sums = np.r_[0, upto][free]
+    after = np.searchsorted(sums, goals).clip(1)
+    ends = free[np.where(sums[after] - goals <= goals - sums[after - 1], after, after - 1)]
     shard = np.searchsorted(np.maximum.accumulate(ends), np.arange(len(weight)), side="right")
     before = np.cumsum(rows) - rows
     first = before[np.searchsorted(shard, shard, side="left")]

@@ -1,6 +1,8 @@
 from collections import defaultdict
 
-from starkit.llm.sharding import histogram_sorted
+from pyspark.sql import functions as F
+
+from starkit.llm.sharding import COPY_BITS, histogram_sorted
 
 
 def check(rows, texts, shards):
@@ -36,3 +38,26 @@ def test_a_group_larger_than_a_shard_is_divided(corpus, text):
 def test_odd_rows(corpus, odd):
     check(histogram_sorted(corpus(odd), 3).collect(), odd, 3)
     assert histogram_sorted(corpus([]), 3).count() == 0
+
+
+def sort_and_cut(rows, shards):
+    """Shard per doc_id: sort whole groups of equal texts by hash, and cut each shard at the nearest end of a group."""
+    groups = defaultdict(list)
+    for r in rows:
+        groups[r.place].append(r)
+    ends, total = [0], 0
+    for place in sorted(groups):
+        total += sum(r.size for r in groups[place])
+        ends.append(total)
+    cuts = [min(range(len(ends)), key=lambda k: (abs(ends[k] - total * s / shards), -k)) for s in range(1, shards)]
+    return {r.doc_id: sum(c <= k for c in cuts) for k, place in enumerate(sorted(groups)) for r in groups[place]}
+
+
+def test_same_as_sorting_groups_and_cutting(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    place = F.shiftright(F.xxhash64(F.coalesce("text", F.lit(""))), COPY_BITS)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
+    expected = sort_and_cut(docs.select("doc_id", place.alias("place"), size.alias("size")).collect(), 40)
+    assert {r.doc_id: r.shard for r in histogram_sorted(docs, 40, tolerance=0).collect()} == expected
+    close = histogram_sorted(docs, 40).groupBy("text").agg(F.count_distinct("shard").alias("shards"), F.sum("size").alias("size"))
+    assert close.filter("shards > 1").count() == 0

@@ -131,6 +131,18 @@ def counted_changes(updates: DataFrame) -> DataFrame:
     )
 
 
+def arrived_changes(updates: DataFrame) -> DataFrame:
+    """The valid changes that took effect when they arrived, with that moment as ``changed_at``, for :func:`title_versions`.
+
+    A change that arrives after a newer one of its title never takes effect. Of those arriving together, the newest does.
+    """
+    late = late_changes(updates).select("change_id")
+    in_time = valid_changes(updates).join(late, "change_id", "left_anti").groupBy("show_id", "ingested_at")
+    return in_time.agg(F.max(F.struct("changed_at", "change_id", "op_key", *IMAGE_COLUMNS)).alias("_c")).select(
+        "show_id", F.col("ingested_at").alias("changed_at"), "_c.change_id", "_c.op_key", *(f"_c.{c}" for c in IMAGE_COLUMNS)
+    )
+
+
 def title_versions(raw: DataFrame, counted: DataFrame) -> DataFrame:
     """Every version of every title with the span in which it was current: ``valid_from, valid_to``.
 

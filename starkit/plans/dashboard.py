@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.operators import selections as sel
-from starkit.operators.changes import counted_changes, title_versions
+from starkit.operators.changes import arrived_changes, counted_changes, title_versions, valid_changes
 from starkit.operators.clean import clean_titles
 from starkit.plans.inputs import clean_catalog, raw_titles
 from starkit.plans.reference_sql import WS, star_sql, strip_sql
@@ -61,6 +61,35 @@ def panels_as_saved(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cards_by_day(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """The headline cards at the end of each day of a change feed: ``day, card, published, restated``.
+
+    ``published`` counts the catalog as the changes that had arrived made it, ``restated`` as those made by then do, whenever they
+    arrived. Days are UTC days on which a valid change was made or arrived. Each day is a selection without filters,
+    saved at the day's last microsecond, so two passes over title versions answer all days.
+    """
+    spark = raw.sparkSession
+    moments = valid_changes(updates).select(F.explode(F.array("changed_at", "ingested_at")).alias("moment"))
+    days = moments.select(F.expr("unix_micros(moment) div 86400000000").alias("day")).filter("day is not null").distinct()
+    evening = F.timestamp_micros((F.col("day") + 1) * 86_400_000_000 - 1)
+    none = F.lit(None).cast("string")
+    saved = days.select(F.col("day").alias("selection_id"), none.alias("attribute"), none.alias("value"), evening.alias("made_at"))
+    saved = materialize(saved, run_folder(spark, "cards_by_day"))
+
+    def cards(changes: DataFrame, column: str) -> DataFrame:
+        versions = title_versions(raw, materialize(changes, run_folder(spark, "cards_by_day")))
+        found = sel.selection_kpis(sel.count_panels(clean_titles(versions), saved))
+        return found.unpivot(["selection_id"], found.columns[1:], "card", column)
+
+    both = cards(arrived_changes(updates), "published").join(cards(counted_changes(updates), "restated"), ["selection_id", "card"])
+    return both.select(F.date_from_unix_date(F.col("selection_id").cast("int")).alias("day"), "card", "published", "restated")
+
+
+def restated_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of the change feed, the cards as published that evening beside those known once late changes are in."""
+    return cards_by_day(raw_titles(spark, folder), read_source(spark, folder, "title_updates"))
+
+
 def publish_dashboard(found: sel.PanelCounts, out: str) -> dict[str, str]:
     """Write every panel of every saved selection, each panel as a table under ``out``.
 

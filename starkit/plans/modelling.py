@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkit.catalog import TITLE_CATALOG
-from starkit.operators import members, model, spelling
+from starkit.operators import members, model, people, spelling
 from starkit.operators.reports import table_sizes
 from starkit.plans.inputs import catalog_star, clean_catalog, planned_star, publish_star, star_store
 from starkit.plans.reference_sql import with_star
@@ -82,6 +82,11 @@ def misspelt_names(spark: SparkSession, folder: str) -> DataFrame:
     return spelling.near_names(member_dimensions(spark, folder))
 
 
+def central_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Directors and actors by how central they are among the people who share titles."""
+    return people.central_people(people.title_people(catalog_star(spark, folder, "central_people")))
+
+
 # Reference SQL for the queries above, over the source tables registered as views.
 BRIDGE_GENRE_SQL = with_star("SELECT * FROM bridge_genre")
 BRIDGE_COUNTRY_SQL = with_star("SELECT * FROM bridge_country")

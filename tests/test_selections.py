@@ -10,9 +10,9 @@ from starkit.operators import selections as sel
 from starkit.operators.changes import apply_winners, winners
 from starkit.operators.clean import clean_titles
 from starkit.operators.model import Star
-from starkit.operators.reports import cross_filter
-from starkit.plans.dashboard import panels_when_saved
-from starkit.plans.inputs import clean_catalog
+from starkit.operators.reports import cross_filter, kpi_cards
+from starkit.plans.dashboard import cards_by_day, panels_when_saved
+from starkit.plans.inputs import clean_catalog, star_of
 from starkit.sources.tables import read_source
 
 TITLES = [
@@ -112,3 +112,17 @@ def test_a_version_counts_from_its_change_until_the_next(spark):
     cards = panels_when_saved(spark.createDataFrame(TITLES, RAW_TITLES_SCHEMA), updates, saved).filter("panel = 'cards'").collect()
     assert {(r.selection_id, r.value) for r in cards if r.label == "movies"} == {(1, 2), (2, 1), (3, 1), (4, 1)}
     assert {(r.selection_id, r.value) for r in cards if r.label == "tv_shows"} == {(1, 0), (2, 1), (3, 1), (4, 0)}
+
+
+def test_cards_by_day_equal_those_of_the_catalog_merged_each_evening(spark, tables):
+    raw, updates = read_source(spark, tables, "raw_titles"), read_source(spark, tables, "title_updates")
+    got = {}
+    for r in cards_by_day(raw, updates).collect():
+        got.setdefault(r.day, {})[r.card] = (r.published, r.restated)
+    days = sorted(got)
+    assert all(a == b for a, b in got[days[-1]].values()), "on the last day all changes are in"
+    for day in (days[0], days[len(days) // 2]):
+        end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc))
+        for k, column in enumerate(("ingested_at", "changed_at")):
+            merged = apply_winners(raw, winners(updates.filter(F.col(column) < end)))
+            assert kpi_cards(star_of(clean_titles(merged), "evening")).first().asDict() == {c: v[k] for c, v in got[day].items()}

@@ -13,8 +13,8 @@ def connected(pairs: DataFrame) -> DataFrame:
 
     Alternates two star steps until nothing moves: every node points its larger neighbours,
     then its smaller ones, at the smallest neighbour it knows. Chains shrink by half at
-    each turn. Each step groups and joins on ids, so no component is ever gathered in
-    one place, and each turn is stored, which keeps plans short.
+    each turn. Each step groups and joins on ids. The links of a large component meet at its root: one
+    short row per member, in one task unless adaptive execution splits the join. Each turn is stored, which keeps plans short.
     """
     edges = pairs.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, before = stored(edges, "components"), None

@@ -85,29 +85,27 @@ def proposals(text: str) -> Iterator[Span]:
             yield 2, *m.span()
 
 
-def refuted(text: str, span: Span) -> bool:
-    """Whether a check shows that a proposal is something else.
+def failed_checks(text: str, span: Span) -> list[bool]:
+    """Which signs say that a proposal is something else.
 
-    Numbers must not be part of a longer word. Phone numbers need 8 to 15 digits and, where no word announces them,
-    three groups with signs between them.
+    It is part of a longer word, or a mail address without a top domain; its digits are too few, too many or fail their
+    check; it is a date, an amount or a value; it has fewer than three groups with signs between them, and no word
+    announces a phone number.
     """
     kind, start, end = span
     own, before = text[start:end], text[max(0, start - 24) : start]
     if kind == 0:
-        return not re.search(r"[A-Za-z]{2}$", own)
+        return [not re.search(r"[A-Za-z]{2}$", own), False, False, False]
     groups = re.findall(r"[0-9]+", own)
     digits = "".join(groups)
-    if before[-1:].isalnum() or text[end : end + 1].isalnum():
-        return True
+    inside = before[-1:].isalnum() or text[end : end + 1].isalnum()
     if kind == 1:
-        return any(int(g) > 255 for g in groups)
+        return [inside, any(int(g) > 255 for g in groups), False, False]
     if kind == 2:
-        return len(digits) < 13 or not luhn(digits)
+        return [inside, len(digits) < 13 or not luhn(digits), False, False]
     plain = len(groups) < 3 or max(map(len, groups)) < 2 or not re.search(r"[().-]", own)
-    return (
-        not 8 <= len(digits) <= 15 or before[-1:] in tuple("$€£#=") or bool(DATE.match(own) or AMOUNT.fullmatch(own))
-        or plain and not HINTS[3].search(before)
-    )
+    value = before[-1:] in tuple("$€£#=") or bool(DATE.match(own) or AMOUNT.fullmatch(own))
+    return [inside, not 8 <= len(digits) <= 15, value, plain and not HINTS[3].search(before)]
 
 
 def rewritten(kind: int, own: str) -> Iterator[tuple[str, str, bool]]:
@@ -145,18 +143,19 @@ def rewritten(kind: int, own: str) -> Iterator[tuple[str, str, bool]]:
 def lessons(text: str, span: Span, known: set[Span]) -> Iterator[tuple[list[float], bool]]:
     """Features with labels that a proposal gives to learn from.
 
-    Confirmed spans count, also in other forms, and proposals that a check refutes. Any other
-    proposal may be personal data or not, so it teaches nothing.
+    Confirmed spans count in their other forms too, as long as these pass the checks, and proposals that fail one. Any
+    other proposal may be personal data or not, so it teaches nothing.
     """
     kind, start, end = span
+    failed = any(failed_checks(text, span))
+    if failed or span in known:
+        yield features(text, span), not failed
     if span in known:
-        yield features(text, span), True
         before, after = text[max(0, start - 24) : start], text[end : end + 1]
         for lead, form, right in rewritten(kind, text[start:end]):
             at = len(before) + len(lead)
-            yield features(before + lead + form + after, (kind, at, at + len(form))), right
-    elif refuted(text, span):
-        yield features(text, span), False
+            other, place = before + lead + form + after, (kind, at, at + len(form))
+            yield features(other, place), right and not any(failed_checks(other, place))
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -174,15 +173,14 @@ def features(text: str, span: Span) -> list[float]:
         float(own.count("(")), float(own.count("-")), float(own.count(".")), float(len(digits) >= 12 and luhn(digits)),
         float(all(g.isdigit() and int(g[:4]) < 256 for g in groups)), float(before[-1:].isalnum() or after.isalnum()),
         float(before[-1:] in "$€£#=" if before else False), float(bool(HINTS[kind].search(before))),
-        float("[" in own or "(at" in own.lower()),
+        float("[" in own or "(at" in own.lower()), *map(float, failed_checks(text, span)),
     ]
 
 
 def _scan(docs: DataFrame, learn: bool) -> DataFrame:
     """Per document its exact spans, and the proposals with their features.
 
-    To learn, these are the lessons of all proposals, with their labels; else the proposals that overlap no exact span
-    and that no check refutes.
+    To learn, these are the lessons of all proposals, with their labels; else the proposals that overlap no exact span.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +198,7 @@ def _scan(docs: DataFrame, learn: bool) -> DataFrame:
                     place = {"kind": p[0], "start": p[1], "end": p[2]}
                     if learn:
                         rows += [{**place, "personal": right, "features": x} for x, right in lessons(text, p, known)]
-                    elif top <= p[1] and not refuted(text, p):
+                    elif top <= p[1]:
                         rows.append({**place, "personal": None, "features": features(text, p)})
                 exact.append([{"kind": a, "start": s, "end": e} for a, s, e in sure])
                 proposed.append(rows)
@@ -224,8 +222,8 @@ def found(docs: DataFrame, certainty: float = 0.9, max_rows: int = 20_000) -> Da
 
     Kinds number ``KINDS``; positions are code points, end exclusive, by kind and start. ``exact``
     are the matches of the exact patterns. Wide generators then propose further spans, and
-    boosted trees give each that no check refutes a calibrated probability. They are taught on about ``max_rows``
-    documents at the most: by exact matches, also rewritten in other forms, against proposals that fail a check. Those of ``certainty`` or more are ``added``, the likeliest of
+    boosted trees give each a calibrated probability. They are taught on about ``max_rows`` documents at the most: by exact
+    matches, also rewritten in other forms, against proposals that fail a check. Those of ``certainty`` or more are ``added``, the likeliest of
     each group of overlapping ones. Added spans overlap no exact span.
 
     A null text counts as empty and has no spans. Rows repeated under one doc_id each get a row.

@@ -92,6 +92,7 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)),
         F.sha2(listed(F.col("exact")), 256).alias("base_sha256"),
         listed(F.array_sort(F.concat("exact", "added"))).alias("spans"),
+        (F.size("exact") + F.size("added")).cast("long").alias("n_spans"),
     )
 
 

@@ -8,13 +8,27 @@ from pyspark.sql import functions as F
 from starkit.llm.corpus import stored
 
 
+# A node with more than this share of all links has its own way through a join; there are fewer than 2,000 of them.
+HUB_SHARE = 0.001
+
+
+def _with_lows(links: DataFrame, lows: DataFrame, total: int) -> DataFrame:
+    """``a, b, low``: the links ``a, b``, at most ``2 * total`` of them, with the ``low`` of ``a``; ``lows`` counts its ``links``.
+
+    The few nodes with very many links are broadcast, so their links stay where they are.
+    """
+    hubs = F.broadcast(lows.filter(F.col("links") > HUB_SHARE * total).select("a", "low"))
+    others = links.join(hubs, "a", "left_anti").join(lows.select("a", "low"), "a")
+    return links.join(hubs, "a").select("a", "b", "low").union(others.select("a", "b", "low"))
+
+
 def connected(pairs: DataFrame) -> DataFrame:
     """``id, component``: each id of the pairs ``a, b`` with the smallest id it can reach.
 
     Alternates two star steps until nothing moves: every node points its larger neighbours,
     then its smaller ones, at the smallest neighbour it knows. Chains shrink by half at
-    each turn. Each step groups and joins on ids. The links of a large component meet at its root: one
-    short row per member, in one task unless adaptive execution splits the join. Each turn is stored, which keeps plans short.
+    each turn. Each step groups and joins on ids. Minima are formed before rows are moved, and the links
+    of a large component's root aren't moved to join them. Each turn is stored, which keeps plans short.
     """
     edges = pairs.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, before = stored(edges, "components"), None
@@ -24,10 +38,10 @@ def connected(pairs: DataFrame) -> DataFrame:
             break
         before = state
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        wide = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        least = wide.groupBy("a").agg(F.min("b").alias("low"))
-        narrow = wide.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b")
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count(F.lit(1)).alias("links"))
+        wide = _with_lows(both, least, state[0]).filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        least = wide.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("links"))
+        narrow = _with_lows(wide, least, state[0]).select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b")
         edges = stored(narrow.union(least.select("a", "low")).distinct(), "components")
     # Every edge now leads from a node to the root of its star.
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(

@@ -49,7 +49,7 @@ def write_star(star: Star, folder: str) -> None:
 
 
 def load_catalog(raw: DataFrame, out: str) -> DataFrame:
-    """The load job: profile, clean once, build and write the star under ``out``.
+    """The load job: profile, clean, build and write the star under ``out``.
 
     ``raw`` must carry the raw catalog's declared schema. The star and its null profile before and
     after filling (``null_profile``) become the current version of ``out`` once they are complete;
@@ -60,9 +60,7 @@ def load_catalog(raw: DataFrame, out: str) -> DataFrame:
     stages = {"raw": raw, "filled": fill_defaults(raw, TITLE_CATALOG.fill_labels)}
     version = new_version(out)
     write_parquet(profile.null_profile(stages), f"{version}/null_profile")
-    work = run_folder(spark, "load_catalog")
-    clean = materialize(clean_titles(raw, TITLE_CATALOG), f"{work}/clean_titles", CLEAN_TITLES_SCHEMA)
-    save_star(build_star(clean, work, TITLE_CATALOG), version)
+    save_star(build_star(clean_titles(raw, TITLE_CATALOG), run_folder(spark, "load_catalog"), TITLE_CATALOG), version)
     commit_version(spark, out, version)
     return reports.table_sizes(read_star(spark, out).tables())
 

@@ -6,11 +6,11 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkit.catalog import CLEAN_TITLES_SCHEMA, STAR_SCHEMAS, TITLE_CATALOG
+from starkit.catalog import STAR_SCHEMAS, TITLE_CATALOG
 from starkit.operators.clean import clean_titles
 from starkit.operators.model import Star, build_star, save_star
 from starkit.session import run_folder, shared_dir
-from starkit.sources.tables import materialize, read_parquet, read_source
+from starkit.sources.tables import read_parquet, read_source
 from starkit.sources.versions import commit_version, committed_versions, new_version
 
 
@@ -45,10 +45,12 @@ def star_store(spark: SparkSession, folder: str) -> str:
 
 
 def publish_star(clean: DataFrame, store: str) -> Star:
-    """Clean once, write all eight star tables and make them the current star of ``store``; continue from the files."""
+    """Write all eight star tables and make them the current star of ``store``; continue from the files.
+
+    The clean catalog itself is not stored: each table cleans only the columns that it holds.
+    """
     version = new_version(store)
-    kept = materialize(clean, f"{version}/clean_titles", CLEAN_TITLES_SCHEMA)
-    star = save_star(build_star(kept, version, TITLE_CATALOG), version)
+    star = save_star(build_star(clean, version, TITLE_CATALOG), version)
     commit_version(clean.sparkSession, store, version)
     return star
 

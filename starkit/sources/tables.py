@@ -25,8 +25,8 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Write a table, replacing an earlier version at the same path."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a table, replacing an earlier version at the same path; zstd needs far less room for texts than Spark's default."""
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def materialize(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -1,13 +1,16 @@
 """The stored star: who finds it, when it is current, and what checks make of a damaged one."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from starkit.catalog import RAW_TITLES_SCHEMA
+from starkit.catalog import RAW_TITLES_SCHEMA, STAR_TABLES
 from starkit.operators.model import save_star
 from starkit.plans import checks, modelling, reporting
-from starkit.plans.inputs import current_star, star_store
-from starkit.sources.versions import commit_version, new_version
+from starkit.plans.inputs import current_star, raw_titles, star_store
+from starkit.plans.jobs import load_catalog
+from starkit.sources.versions import commit_version, current_version, new_version
 
 ROW = ("Movie", "One", "Ann Lee", "Bo Kim", "France", "March 7, 2019", 2018, "PG", "90 min", "Dramas", None)
 
@@ -50,3 +53,12 @@ def test_checks_find_faults_of_the_stored_star(spark, folder):
         found = getattr(checks, f"check_{check}")(spark, folder).first()
         assert (found.passed, found.violations) == (False, 1), check
     assert {r.violations for r in checks.check_bridge_orphans(spark, folder).collect()} == {1}
+
+
+def test_only_the_star_is_stored(spark, folder, tmp_path):
+    modelling.star_build(spark, folder)
+    load_catalog(raw_titles(spark, folder), f"{tmp_path}/loaded")
+    for store, more in ((star_store(spark, folder), {"labels"}), (f"{tmp_path}/loaded", {"null_profile"})):
+        version = Path(current_version(spark, store))
+        assert {p.name for p in version.iterdir()} == {*STAR_TABLES, *more}
+        assert all(p.name.endswith(".zstd.parquet") for p in (version / "fact_titles").glob("*.parquet"))

@@ -19,6 +19,12 @@ FILE_SCHEMAS = {n: STAR_SCHEMAS.get(n.removesuffix(".csv"), RAW_TITLES_SCHEMA) f
 FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"|([^",\r\n]*+))(,|\r?\n|\Z)')
 WHOLE_NUMBER = re.compile(r"-?0*[0-9]{1,10}")
 DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+# Characters of text whose records a task holds at once, beyond those of one file.
+HELD = 1 << 20
+PARSED = pa.schema({
+    "load_id": pa.int64(), "file_name": pa.string(), "status": pa.string(), "rows": pa.int64(), "bad_rows": pa.int64(),
+    "records": pa.list_(pa.list_(pa.string())),
+})
 
 
 def records(text: str) -> list[list[str | None]] | None:
@@ -69,22 +75,25 @@ def examined(name: str, text: str) -> tuple[str, int | None, int | None, list |
     return ("bad rows" if bad else "ok"), len(rows), bad, (None if bad else rows)
 
 
-def parsed_files(landed: DataFrame) -> DataFrame:
-    """Each expected file of each load, once: ``load_id, file_name, status, rows, bad_rows, records``."""
+def parsed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse ``load_id, file_name, text``, a few files at a time."""
+    for b in batches:
+        found, held = [], 0
+        for at, (load, name, text) in enumerate(zip(b["load_id"], b["file_name"], b["text"]), 1):
+            text = text.as_py() or ""
+            found.append((load.as_py(), name.as_py(), *examined(name.as_py(), text)))
+            held += len(text)
+            # Records take many times the room of their text, so they are passed on before many files are parsed.
+            if held >= HELD or at == b.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), PARSED)], schema=PARSED)
+                found, held = [], 0
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            found = [examined(name, text or "") for name, text in zip(b["file_name"].to_pylist(), b["text"].to_pylist())]
-            status, rows, bad, content = zip(*found) if found else ([],) * 4
-            yield pa.RecordBatch.from_arrays(
-                [b["load_id"], b["file_name"], pa.array(status, pa.string()), pa.array(rows, pa.int64()),
-                 pa.array(bad, pa.int64()), pa.array(content, pa.list_(pa.list_(pa.string())))],
-                ["load_id", "file_name", "status", "rows", "bad_rows", "records"],
-            )
 
+def parsed_files(landed: DataFrame) -> DataFrame:
+    """Each expected file of each load, once: ``load_id, file_name, status, rows, bad_rows, records``."""
     files = landed.filter(F.col("file_name").isin(LANDING_FILE_NAMES)).dropDuplicates(["load_id", "file_name"])
     return files.select("load_id", "file_name", "text").mapInArrow(
-        run, "load_id long, file_name string, status string, rows long, bad_rows long, records array<array<string>>"
+        parsed_batches, "load_id long, file_name string, status string, rows long, bad_rows long, records array<array<string>>"
     )
 
 

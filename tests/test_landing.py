@@ -1,5 +1,6 @@
 """Landed deliveries: strict parsing, validation of each load by itself, import with common keys."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from starkit.operators.model import Star
 from starkit.operators.quality import validation_report
 from starkit.plans import landing
 from starkit.session import run_folder
-from starkit.sources.landed import FILE_SCHEMAS, examined, landed_rows, parsed_files, records
+from starkit.sources.landed import FILE_SCHEMAS, examined, landed_rows, parsed_batches, parsed_files, records
 from starkit.sources.tables import read_source
 
 
@@ -20,6 +21,15 @@ def test_records(text, expected):
     assert records(text) == expected
 
 
+def test_many_files_are_passed_on_a_few_at_a_time():
+    text = "TypeKey,type\n" + "1,Movie\n" * 50_000  # made up for the test
+    files = pa.RecordBatch.from_pydict({"load_id": [*range(9)], "file_name": ["dim_type.csv"] * 9, "text": [text] * 8 + [None]})
+    parts = list(parsed_batches(iter([files, files.slice(0, 0)])))
+    assert [p.num_rows for p in parts] == [3, 3, 3]
+    found = [(r["load_id"], r["status"], r["rows"]) for p in parts for r in p.to_pylist()]
+    assert found == [*((k, "ok", 50_000) for k in range(8)), (8, "wrong header", None)]
+
+
 @pytest.mark.parametrize("text,expected", [
     ("TypeKey,type\n1,Movie\n", ("ok", 1, 0)), ("type,TypeKey\n", ("wrong header", None, None)), ("", ("wrong header", None, None)),
     ("TypeKey,type\n1,Movie,\n-2147483648,\n2147483648,a\n1.0,a\n\"\",a\n,a", ("bad rows", 6, 4)), ("TypeKey;type\n1;\"a\n", ("malformed", None, None)),

@@ -176,7 +176,8 @@ class CatalogStream:
         known = self._read("winners", WINNER_SCHEMA, folders).join(titles, "show_id", "left_semi")
         known = materialize(merge_winners(known), f"{self.state}/{own}/known")
         start = self._start().join(titles, "show_id", "left_semi")
-        before = materialize(changes.apply_winners(start, known), f"{self.state}/{own}/before")
+        # Not stored: each count reads only the columns that it needs from the starting catalog.
+        before = changes.apply_winners(start, known)
         # Each of these titles has a winner now, so none of its starting rows is left.
         after = merge_winners(known.unionByName(new)).filter("op_key = 'upsert'").select(*RAW_TITLE_COLUMNS)
         for name, summary in self.summaries.items():

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.session import run_folder
+from starkit.sources.tables import dealt
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,10 +53,5 @@ def remainder(key: str, by: int) -> Column:
 
 def bucketed(df: DataFrame, key: str, job: str) -> DataFrame:
     """Store a table dealt out by ``key``, so that later joins on the key move only their other side."""
-    spark, name = df.sparkSession, f"{job}_{uuid.uuid4().hex}"
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.repartition(parts, key).write.bucketBy(parts, key).option("path", run_folder(spark, job))
-    dealt.option("compression", "zstd").saveAsTable(name)
-    found = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # only the name: the files stay, and ``found`` reads them
-    return found
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt(df, key, parts, run_folder(df.sparkSession, job))

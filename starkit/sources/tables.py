@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,3 +39,13 @@ def materialize(df: DataFrame, path: str, schema: T.StructType | None = None) ->
     """
     write_parquet(df, path)
     return read_parquet(df.sparkSession, path, schema or df.schema)
+
+
+def dealt(df: DataFrame, key: str, parts: int, path: str) -> DataFrame:
+    """Write a table dealt out by ``key`` into ``parts``, so that later joins on the key move only their other side."""
+    spark, name = df.sparkSession, f"dealt_{uuid.uuid4().hex}"
+    written = df.repartition(parts, key).write.bucketBy(parts, key).option("path", path)
+    written.option("compression", "zstd").saveAsTable(name)
+    found = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files stay, and ``found`` reads them
+    return found

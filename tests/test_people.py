@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from starkit.catalog import RAW_TITLES_SCHEMA
+from starkit.operators import people
 from starkit.operators.clean import clean_titles
 from starkit.operators.people import central_people, title_people
 from starkit.plans.inputs import star_of
@@ -47,3 +48,12 @@ def test_scores_equal_those_of_the_walker(spark):
 
 def test_nobody(spark):
     assert central_people(spark.createDataFrame([], "show_id string, folded string, person string")).collect() == []
+
+
+def test_links_are_worked_on_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(people, "LINKS_PER_BLOCK", 40)
+    rng = random.Random(7)
+    casts = [{"hub", *(f"person {k}" for k in rng.sample(range(50), rng.randint(1, 4)))} for _ in range(60)] + [{"alone"}]
+    links = [(f"s{k}", p, p.title()) for k, cast in enumerate(casts) for p in cast]
+    got = central_people(spark.createDataFrame(links, "show_id string, folded string, person string")).collect()
+    assert {r.person.lower(): (r.titles, pytest.approx(r.score, rel=1e-5)) for r in got} == follow(casts)

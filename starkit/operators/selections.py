@@ -112,20 +112,20 @@ def selection_indexes(selections: DataFrame) -> Iterator[SelectionIndex]:
         yield index
 
 
-def titles_with_members(clean: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+def titles_with_members(clean: DataFrame, spec: CatalogSpec = TITLE_CATALOG, needed: set[str] | None = None) -> DataFrame:
     """One row per title and span of validity: ``show_id, valid_from, valid_to, rows``.
 
     ``rows`` holds the title's catalog rows, equal ones once with their number ``n``, and their members line by line. A catalog without ``valid_from`` and
-    ``valid_to`` holds at all times. The rows of a span are the deliveries of one title in one export.
+    ``valid_to`` holds at all times. The rows of a span are the deliveries of one title in one export. With ``needed``, the other parts
+    of a row are null and are not read.
     """
     always = F.lit(None).cast("timestamp")
     spans = {c: F.unix_micros(F.col(c) if c in clean.columns else always) for c in ("valid_from", "valid_to")}
     lists = {b.name: F.array_join(members(b), "\n") for b in spec.bridges}  # clean values hold no line break
-    parts = clean.select(
-        spec.key, *(s.alias(c) for c, s in spans.items()), "type", F.year(spec.date_column).alias("year"), "rating",
-        *(m.alias(name) for name, m in lists.items()),
-    )
-    row = ["type", "year", "rating", *lists]
+    row = {"type": F.col("type"), "year": F.year(spec.date_column), "rating": F.col("rating"), **lists}
+    if needed is not None:
+        row = {name: value if name in needed else F.lit(None).cast("int" if name == "year" else "string") for name, value in row.items()}
+    parts = clean.select(spec.key, *(s.alias(c) for c, s in spans.items()), *(value.alias(name) for name, value in row.items()))
     counted = parts.groupBy(parts.columns).agg(F.count(F.lit(1)).alias("n"))
     return counted.groupBy(spec.key, "valid_from", "valid_to").agg(F.collect_list(F.struct(*row, "n")).alias("rows"))
 
@@ -225,14 +225,20 @@ class PanelCounts:
     selections: DataFrame  # selection_id, saved_at
 
 
-def count_panels(clean: DataFrame, selections: DataFrame) -> PanelCounts:
+def needed_for_cards(indexes: list[SelectionIndex]) -> set[str]:
+    """What the cards count, and what any selection filters by."""
+    return {"type", "Director"} | {MEMBER_ATTRIBUTES.get(a, a) for x in indexes for a, chosen in x.chosen.items() if chosen}
+
+
+def count_panels(clean: DataFrame, selections: DataFrame, only_cards: bool = False) -> PanelCounts:
     """Match all selections against a clean catalog in one pass and count every panel's labels.
 
     With ``valid_from`` and ``valid_to`` on the catalog's rows, each selection sees the rows that were current when it was saved.
+    With ``only_cards``, what :func:`selection_kpis` reads is counted and only the columns behind it are moved.
     """
     spark = clean.sparkSession
-    work, titles = run_folder(spark, "selection_panels"), titles_with_members(clean)
-    indexes = list(selection_indexes(selections))
+    work, indexes = run_folder(spark, "selection_panels"), list(selection_indexes(selections))
+    titles = titles_with_members(clean, needed=needed_for_cards(indexes) if only_cards else None)
     if len(indexes) > 1:
         write_parquet(titles, f"{work}/titles")
         titles = spark.read.parquet(f"{work}/titles")
@@ -253,6 +259,8 @@ def count_panels(clean: DataFrame, selections: DataFrame) -> PanelCounts:
         found = titles.select("valid_from", "valid_to", "rows").mapInArrow(
             run, "panel string, label string, spelling string, selection_id long, n long"
         )
+        if only_cards:
+            found = found.filter(F.col("panel").isin("cards", "director"))
         return found.withColumn("block", F.lit(block))
 
     ids = [(i, k // 64 + (b << 32), k % 64, m) for b, x in enumerate(indexes) for k, (i, m) in enumerate(zip(x.ids, x.moments))]

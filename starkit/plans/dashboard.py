@@ -78,7 +78,7 @@ def cards_by_day(raw: DataFrame, updates: DataFrame) -> DataFrame:
 
     def cards(changes: DataFrame, column: str) -> DataFrame:
         versions = title_versions(raw, materialize(changes, run_folder(spark, "cards_by_day")))
-        found = sel.selection_kpis(sel.count_panels(clean_titles(versions), saved))
+        found = sel.selection_kpis(sel.count_panels(clean_titles(versions), saved, only_cards=True))
         return found.unpivot(["selection_id"], found.columns[1:], "card", column)
 
     both = cards(arrived_changes(updates), "published").join(cards(counted_changes(updates), "restated"), ["selection_id", "card"])

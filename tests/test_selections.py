@@ -39,6 +39,20 @@ def test_cards(matched):
     assert rows == [(1, 2, 2, 0, 1), (2, 1, 1, 0, 1), (3, 3, 2, 1, 2), (4, 0, 0, 0, 0), (5, 1, 0, 1, 1)]
 
 
+def test_cards_alone_read_only_what_they_count_and_filter_by(spark):
+    clean = clean_titles(spark.createDataFrame(TITLES, RAW_TITLES_SCHEMA))
+
+    def cards(saved):
+        saved = spark.createDataFrame([(*s, dt.datetime(2026, 1, 1)) for s in saved], SOURCE_SCHEMAS["filter_selections"])
+        needed = sel.needed_for_cards(list(sel.selection_indexes(saved)))
+        return needed, sorted(tuple(r) for r in sel.selection_kpis(sel.count_panels(clean, saved, only_cards=True)).collect())
+
+    assert cards([(1, None, None)]) == ({"type", "Director"}, [(1, 3, 2, 1, 2)])
+    assert cards(SAVED) == (
+        {"type", "Director", "year", "Country", "Genre"}, [(1, 2, 2, 0, 1), (2, 1, 1, 0, 1), (3, 3, 2, 1, 2), (4, 0, 0, 0, 0), (5, 1, 0, 1, 1)]
+    )
+
+
 def test_trend(matched):
     rows = sorted(tuple(r) for r in sel.selection_trend(matched).collect())
     assert rows == [(1, 2019, 2), (2, 2019, 1), (3, 2019, 2), (3, 2020, 1), (5, 2020, 1)]
